@@ -76,3 +76,56 @@ tuning AS (
 ),
 inner_train AS (SELECT * FROM tuning WHERE part = 'train'),
 inner_test AS (SELECT * FROM tuning WHERE part = 'test')"""
+
+
+def model_cte(prefix: str, train: str, lam_user: float, lam_ug: float) -> str:
+    """CTEs fitting the additive model on view ``train`` in the plain sequential
+    form: each effect is a group-by over row residuals of the ones before.
+
+    Defines ``{prefix}_mu(mu, n)``, ``{prefix}_item(item_id, n, b_item)``,
+    ``{prefix}_user(user_id, n, b_user)`` and
+    ``{prefix}_cell(user_id, genres, n, b_ug)``.
+    """
+    p = prefix
+    return f""",
+{p}_mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM {train}),
+{p}_item AS (
+  SELECT item_id, count(*) AS n, avg(rating - mu) AS b_item
+  FROM {train}, {p}_mu GROUP BY item_id
+),
+{p}_r1 AS (
+  SELECT t.user_id, t.genres, t.rating - m.mu - i.b_item AS r1
+  FROM {train} t, {p}_mu m, {p}_item i WHERE t.item_id = i.item_id
+),
+{p}_user AS (
+  SELECT user_id, count(*) AS n, sum(r1) / (count(*) + {float(lam_user)}) AS b_user
+  FROM {p}_r1 GROUP BY user_id
+),
+{p}_cell AS (
+  SELECT r.user_id, r.genres, count(*) AS n, sum(r.r1 - u.b_user) / (count(*) + {float(lam_ug)}) AS b_ug
+  FROM {p}_r1 r JOIN {p}_user u ON r.user_id = u.user_id
+  GROUP BY r.user_id, r.genres
+)"""
+
+
+def score_cte(name: str, prefix: str, rows: str, *, with_cell: bool = True,
+              with_user: bool = True) -> str:
+    """CTE ``name`` scoring view ``rows`` with model ``prefix``: adds mu,
+    b_item, b_user, b_ug (0 for unseen keys), prediction and residual."""
+    p = prefix
+    b_user = "coalesce(u.b_user, 0.0)" if with_user else "0.0"
+    b_ug = "coalesce(c.b_ug, 0.0)" if with_cell else "0.0"
+    return f""",
+{name} AS (
+  SELECT x.*, m.mu, coalesce(i.b_item, 0.0) AS b_item, {b_user} AS b_user, {b_ug} AS b_ug,
+         m.mu + coalesce(i.b_item, 0.0) + {b_user} + {b_ug} AS prediction,
+         x.rating - (m.mu + coalesce(i.b_item, 0.0) + {b_user} + {b_ug}) AS residual
+  FROM {rows} x CROSS JOIN {p}_mu m
+  LEFT JOIN {p}_item i ON x.item_id = i.item_id
+  LEFT JOIN {p}_user u ON x.user_id = u.user_id
+  LEFT JOIN {p}_cell c ON x.user_id = c.user_id AND x.genres IS NOT DISTINCT FROM c.genres
+)"""
+
+
+# The final model: fitted on dev with shrinkage 5 and 5; val scored.
+FINAL_CTE = HOLDOUT_CTE + model_cte("fm", "dev", 5, 5) + score_cte("val_scored", "fm", "val")
