@@ -48,7 +48,11 @@ def _same(a, b, tol: float) -> bool:
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:19] == str(b)[:19] and a == b if type(a) is type(b) else str(a) == str(b)
+        if type(a) is not type(b):
+            da = a.date() if hasattr(a, "date") and callable(a.date) else a
+            db = b.date() if hasattr(b, "date") and callable(b.date) else b
+            return da == db
+        return a == b
     return a == b
 
 
