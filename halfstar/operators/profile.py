@@ -82,6 +82,6 @@ def genres_state(genres: str | Column) -> Column:
                         | p.rlike(r"^\p{Ll}"))
     unordered = F.exists(F.sequence(F.lit(2), F.greatest(F.size(parts), F.lit(2))),
                          lambda i: (i <= F.size(parts))
-                         & (F.element_at(parts, i - 1) >= F.element_at(parts, i)))
+                         & (F.try_element_at(parts, i - 1) >= F.try_element_at(parts, i)))
     return (F.when(g.isNull(), "null").when(g == "", "empty").when(g == "(none)", "placeholder")
             .when(bad_part | unordered, "irregular").otherwise("ok"))

@@ -39,7 +39,7 @@ def parse_line(line: str | Column) -> Column:
     null for a line that parses, else why it does not."""
     text = strip_cr(line)
     fields = F.split(text, "::", -1)
-    f = [F.trim(F.element_at(fields, i)) for i in range(1, 5)]
+    f = [F.trim(F.try_element_at(fields, F.lit(i))) for i in range(1, 5)]
     four = F.size(fields) == 4
     uid = F.when(four & f[0].rlike(INTEGER), f[0].try_cast("long"))
     iid = F.when(four & f[1].rlike(INTEGER), f[1].try_cast("long"))
