@@ -217,3 +217,29 @@ class AdditiveModel:
 def split_rmse(scored: DataFrame, by: str = "split") -> DataFrame:
     """``by, n, rmse`` of scored rows."""
     return scored.groupBy(by).agg(F.count(F.lit(1)).alias("n"), rmse("rating", "prediction").alias("rmse"))
+
+
+def fit_statistics_from_counts(counts: DataFrame, *, checkpoint: bool = True) -> EffectStatistics:
+    """Sufficient statistics from rows collapsed to
+    ``(user_id, genres, item_id, n, rating_sum)``.
+
+    Gives the same model as ``fit_statistics`` on the rows behind the counts;
+    used where rows arrive over time and the collapsed table is the state.
+    """
+    head = counts.agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("s")).first()
+    if not head["n"]:
+        raise ValueError("no training rows")
+    mu = float(head["s"]) / float(head["n"])
+    items = (counts.groupBy("item_id")
+             .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("_s"))
+             .select("item_id", "n", (F.col("_s") / F.col("n") - F.lit(mu)).alias("effect")))
+    if checkpoint:
+        items = items.checkpoint()
+    cells = (counts.join(items.select("item_id", F.col("effect").alias("_b_item")), "item_id")
+             .groupBy("user_id", "genres")
+             .agg(F.sum("n").alias("n"),
+                  F.sum(F.col("rating_sum") - F.col("n") * (F.lit(mu) + F.col("_b_item"))).alias("s")))
+    if checkpoint:
+        cells = cells.checkpoint()
+    users = cells.groupBy("user_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    return EffectStatistics(mu, int(head["n"]), items, cells, users)
