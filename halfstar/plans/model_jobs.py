@@ -545,3 +545,12 @@ WITH curves AS (
 SELECT effect, lam, rmse, row_number() OVER (PARTITION BY effect ORDER BY rmse, lam) = 1 AS best
 FROM curves
 """
+
+
+def user_taste_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Users grouped into ``k`` clusters of similar taste, from their dev
+    ratings' residuals after the mean and film effect, per genre word."""
+    from halfstar.operators.taste import cluster_users
+    data = RatingData(spark, data_dir)
+    rows = data.dev().select("user_id", "item_id", "genres", "rating")
+    return cluster_users(rows, data.dev_stats, k=k)
