@@ -68,55 +68,68 @@ class Cutoff:
 
 
 def _boundary_buckets(keyed: DataFrame, stratum: str, prefix_len: int,
-                      wanted: dict[int, tuple[str, int]]) -> dict[int, tuple[str, int, int]]:
+                      wanted: dict[int, tuple[str, int]] | None = None,
+                      percent: int | None = None) -> list[tuple]:
     """For each stratum, the hash bucket of length ``prefix_len`` that holds the
-    wanted row, as ``(bucket, rank within bucket, bucket size)``.
+    wanted row, as ``(stratum, bucket, rank within bucket, bucket size,
+    stratum size, quota)``.
 
-    ``wanted`` maps a stratum to ``(parent prefix, rank within the parent)``.
+    With ``wanted`` (stratum -> (parent prefix, rank within the parent)) only
+    rows under each parent prefix are counted.  Without it, the whole stratum
+    is counted and the wanted rank is the quota ``ceil(n * percent / 100)``,
+    computed from the stratum total in the same aggregate.
     """
-    cond = F.lit(False)
-    for s, (parent, _) in wanted.items():
-        cond = cond | ((F.col(stratum) == s) & F.startswith(F.col(_HASH), F.lit(parent)))
-    counts = (keyed.where(cond)
-              .groupBy(stratum, F.substring(_HASH, 1, prefix_len).alias(_BUCKET))
+    rows = keyed
+    if wanted is not None:
+        cond = F.lit(False)
+        for s, (parent, _) in wanted.items():
+            cond = cond | ((F.col(stratum) == s) & F.startswith(F.col(_HASH), F.lit(parent)))
+        rows = keyed.where(cond)
+    counts = (rows.groupBy(stratum, F.substring(_HASH, 1, prefix_len).alias(_BUCKET))
               .agg(F.count(F.lit(1)).alias("_n")))
-    need = F.create_map(*[x for s, (_, r) in wanted.items() for x in (F.lit(s), F.lit(r))])
-    w = Window.partitionBy(stratum).orderBy(_BUCKET) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    upto = F.sum("_n").over(w)
-    found = (counts.withColumn("_upto", upto)
-             .withColumn("_need", need[F.col(stratum)])
-             .where((F.col("_upto") - F.col("_n") < F.col("_need"))
-                    & (F.col("_need") <= F.col("_upto")))
-             .select(stratum, _BUCKET,
-                     (F.col("_need") - (F.col("_upto") - F.col("_n"))).alias("_rank"),
-                     F.col("_n"))
+    total = F.sum("_n").over(Window.partitionBy(stratum))
+    upto = F.sum("_n").over(Window.partitionBy(stratum).orderBy(_BUCKET)
+                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    if wanted is None:
+        need = F.floor((F.col("_total") * F.lit(percent) + F.lit(99)) / F.lit(100))
+    else:
+        need = F.create_map(*[x for s, (_, r) in wanted.items() for x in (F.lit(s), F.lit(r))])[F.col(stratum)]
+    found = (counts.withColumn("_total", total).withColumn("_upto", upto).withColumn("_need", need)
+             .where((F.col("_upto") - F.col("_n") < F.col("_need")) & (F.col("_need") <= F.col("_upto")))
+             .select(stratum, _BUCKET, (F.col("_need") - (F.col("_upto") - F.col("_n"))).alias("_rank"),
+                     "_n", "_total", "_need")
              .collect())
-    return {r[0]: (r[1], int(r[2]), int(r[3])) for r in found}
+    return [(r[0], r[1], int(r[2]), int(r[3]), int(r[4]), int(r[5])) for r in found]
 
 
-def find_cutoffs(keyed: DataFrame, stratum: str, key: str, quotas: dict[int, int],
-                 *, max_bucket_rows: int = 2_000_000, step: int = 4) -> dict[int, tuple[str, int]]:
-    """The ``k``-th smallest ``(hash, key)`` of each stratum, for ``k`` in ``quotas``.
+def find_cutoffs(keyed: DataFrame, stratum: str, key: str, percent: int, *,
+                 max_bucket_rows: int = 2_000_000, step: int = 4
+                 ) -> tuple[dict[int, tuple[int, int]], dict[int, tuple[str, int]]]:
+    """Stratum sizes and quotas, and the ``k``-th smallest ``(hash, key)`` of
+    each stratum where ``k`` is its quota.
 
-    Only counts per hash prefix and at most four small result rows reach the
-    driver; the final ranking runs over the rows of one prefix bucket per
-    stratum, refined until it holds at most ``max_bucket_rows`` rows.
+    Only the boundary bucket of each stratum (at most four small rows per
+    level) reaches the driver; the final ranking runs over the rows of one
+    prefix bucket per stratum, refined until it holds at most
+    ``max_bucket_rows`` rows.
     """
-    wanted = {s: ("", k) for s, k in quotas.items() if k > 0}
-    prefix_len = 0
+    prefix_len = step
+    found = _boundary_buckets(keyed, stratum, prefix_len, percent=percent)
+    sizes = {r[0]: (r[4], r[5]) for r in found}
     final: dict[int, tuple[str, int]] = {}
-    while wanted:
-        prefix_len = min(prefix_len + step, 32)
-        found = _boundary_buckets(keyed, stratum, prefix_len, wanted)
+    while found:
         wanted = {}
-        for s, (bucket, rank, size) in found.items():
+        for s, bucket, rank, size, _total, _need in found:
             if size <= max_bucket_rows or prefix_len >= 32:
                 final[s] = (bucket, rank)
             else:
                 wanted[s] = (bucket, rank)
+        if not wanted:
+            break
+        prefix_len = min(prefix_len + step, 32)
+        found = _boundary_buckets(keyed, stratum, prefix_len, wanted=wanted)
     if not final:
-        return {}
+        return sizes, {}
     cond = F.lit(False)
     for s, (bucket, _) in final.items():
         cond = cond | ((F.col(stratum) == s) & F.startswith(F.col(_HASH), F.lit(bucket)))
@@ -127,27 +140,26 @@ def find_cutoffs(keyed: DataFrame, stratum: str, key: str, quotas: dict[int, int
             .where(F.col("_rn") == rank_of[F.col(stratum)])
             .select(stratum, _HASH, key)
             .collect())
-    return {r[0]: (r[1], int(r[2])) for r in rows}
+    return sizes, {r[0]: (r[1], int(r[2])) for r in rows}
 
 
 def draw_stratified(df: DataFrame, *, stratum: str, key: str, percent: int, seed: int,
-                    flag: str = "candidate") -> tuple[DataFrame, list[Cutoff]]:
+                    flag: str = "candidate", max_bucket_rows: int = 2_000_000
+                    ) -> tuple[DataFrame, list[Cutoff]]:
     """Flag the first ``ceil(n * percent / 100)`` rows of each stratum in draw order.
 
     ``key`` must be unique.  Returns the rows with ``flag`` added and the
     per-stratum cut-offs.
     """
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be in 1..100")
     keyed = df.withColumn(_HASH, draw_hash(seed, key))
-    sizes = {r[0]: int(r[1]) for r in
-             keyed.groupBy(stratum).agg(F.count(F.lit(1))).collect()}
-    quotas = {s: quota(n, percent) for s, n in sizes.items()}
-    cut = find_cutoffs(keyed, stratum, key, quotas)
+    sizes, cut = find_cutoffs(keyed, stratum, key, percent, max_bucket_rows=max_bucket_rows)
     drawn = F.lit(False)
     for s, (h, k) in cut.items():
         below = (F.col(_HASH) < F.lit(h)) | ((F.col(_HASH) == F.lit(h)) & (F.col(key) <= F.lit(k)))
         drawn = drawn | ((F.col(stratum) == s) & below)
-    cutoffs = [Cutoff(s, sizes[s], quotas[s], *cut.get(s, (None, None)))
-               for s in sorted(sizes)]
+    cutoffs = [Cutoff(s, sizes[s][0], sizes[s][1], *cut.get(s, (None, None))) for s in sorted(sizes)]
     return keyed.withColumn(flag, drawn).drop(_HASH), cutoffs
 
 

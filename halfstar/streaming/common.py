@@ -14,10 +14,12 @@ def table_stream(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Files of table ``name`` landing in ``base_dir``, read as a stream.
 
-    Every file whose name is ``<name>.parquet`` (or matches it as a glob) is
-    picked up once, in arrival order.
+    Every file named ``<name>.parquet`` or ``<name>-<anything>.parquet`` is
+    picked up once, in arrival order; later drops of the same table land
+    beside the first under new names.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]) \
+        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(base_dir)
