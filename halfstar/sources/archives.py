@@ -113,5 +113,5 @@ def parse_title_lines(lines: DataFrame) -> DataFrame:
     id_text = piece(1)
     return (lines.withColumn("_text", text).where(F.col("_text") != "")
             .select("archive_name", "line_no",
-                    F.when(id_text.rlike(r"^[+-]?[0-9]+$"), id_text.try_cast("long")).alias("item_id"),
+                    F.when(id_text.rlike(r"^[+-]?[0-9]+\z"), id_text.try_cast("long")).alias("item_id"),
                     piece(2).alias("title"), piece(3).alias("genres")))

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import is_half_star
 
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-EPOCH = r"^[0-9]{1,10}$"
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+EPOCH = r"^[0-9]{1,10}\z"
 
 PARSED_COLUMNS = ["file_name", "line_no", "user_id", "item_id", "rating", "rated_at"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]

@@ -98,20 +98,21 @@ OPEN_DAYS_SCHEMA = "day date, n long, rating_sum double, progress timestamp"
 def stream_daily_rating_volume(spark: SparkSession, data_dir: str,
                                late_days: int = LATE_DAYS) -> DataFrame:
     """Usable ratings per UTC day of rating time, counting events that arrive
-    up to ``late_days`` after they were made; later ones go to a side table.
-
-    Only days that can still change are kept open: once arrival time has
-    passed a day's end by ``late_days``, no countable event can land in it,
-    so the day is written once to the closed-days table and leaves the state.
-    Re-delivered copies are dropped by a de-duplication whose state the
-    arrival-time watermark bounds.
+    up to ``late_days`` after they were made (by their own clock); later ones
+    go to a side table.
+
+    Only days that can still change are kept in the open-days snapshot: once
+    arrival time has passed a day's end by ``late_days``, no event arriving
+    in order can still count for it, so its total moves to the append-only
+    closed-days table and leaves the state.  An event that arrives out of
+    order for a closed day is not lost: its count is appended to the closed
+    table as a delta, and the result sums the deltas per day.  Re-delivered
+    copies are dropped by a de-duplication on ``rating_id``.
     """
     out = _folder(spark, "stream_daily_rating_volume", data_dir)
     open_days = Snapshots(spark, out + "/open", OPEN_DAYS_SCHEMA)
     limit = F.expr(f"INTERVAL {int(late_days)} DAYS")
-    events = (table_stream(spark, data_dir, "ratings").where(is_half_star("rating"))
-              .withWatermark("received_at", "1 hour")
-              .dropDuplicatesWithinWatermark(["rating_id"]))
+    events = _usable_events(spark, data_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         too_late = F.col("received_at") > F.col("rated_at") + limit
@@ -120,26 +121,27 @@ def stream_daily_rating_volume(spark: SparkSession, data_dir: str,
         counted = batch.where(~too_late).groupBy(utc_day("rated_at").alias("day")).agg(
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"))
         prev = open_days.read_or_empty(before=batch_id)
-        progress = (prev.select("progress").unionByName(batch.select(F.col("received_at").alias("progress")))
+        progress = (prev.select("progress")
+                    .unionByName(batch.select(F.col("received_at").alias("progress")))
                     .agg(F.max("progress")).first()[0])
         merged = (prev.select("day", "n", "rating_sum").unionByName(counted)
                   .groupBy("day").agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum")))
-        # a day closes once arrival time is past its end by the lateness, less one hour of slack
-        closes = F.date_add("day", 1).cast("timestamp") + limit + F.expr("INTERVAL 1 HOUR")
-        closed = merged.where(closes <= F.lit(progress)) if progress is not None else merged.limit(0)
-        still_open = merged.where(closes > F.lit(progress)) if progress is not None else merged
-        closed.write.mode("overwrite").parquet(f"{out}/closed/batch={batch_id}")
-        open_days.write(still_open.withColumn("progress", F.lit(progress).cast("timestamp")), batch_id)
+        if progress is None:
+            closing = F.lit(False)
+        else:
+            closing = F.date_add("day", 1).cast("timestamp") + limit <= F.lit(progress)
+        merged.where(closing).write.mode("overwrite").parquet(f"{out}/closed/batch={batch_id}")
+        open_days.write(merged.where(~closing).withColumn("progress", F.lit(progress).cast("timestamp")),
+                        batch_id)
 
     run_until_caught_up(events.writeStream.foreachBatch(step), out + "/checkpoint")
     days = open_days.read_or_empty().select("day", "n", "rating_sum")
-    try:
+    if session.path_exists(spark, out + "/closed"):
         closed = spark.read.schema("day date, n long, rating_sum double, batch long") \
             .parquet(out + "/closed").select("day", "n", "rating_sum")
         days = days.unionByName(closed)
-    except Exception:  # no closed day yet
-        pass
-    return days.select("day", "n", (F.col("rating_sum") / F.col("n")).alias("mean_rating"))
+    totals = days.groupBy("day").agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"))
+    return totals.select("day", "n", (F.col("rating_sum") / F.col("n")).alias("mean_rating"))
 
 
 # -- scoring against a fixed model -------------------------------------------------------
