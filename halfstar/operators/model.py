@@ -60,6 +60,20 @@ class EffectStatistics:
         return AdditiveModel(self.mu, self.n, self.items, users, cells,
                              lam_user=float(lam_user), lam_ug=float(lam_ug))
 
+    def score(self, rows: DataFrame, lam_user: float, lam_ug: float) -> DataFrame:
+        """``rows`` scored by the model with these shrinkage values, as
+        ``AdditiveModel.transform`` would, but straight from the statistics:
+        three joins and the effects as expressions, no effect tables built."""
+        att = self.attach(rows)
+        b_user = user_effect_expr(lam_user)
+        b_ug = cell_effect_expr(lam_user, lam_ug)
+        pred = F.lit(self.mu) + F.col("b_item") + b_user + b_ug
+        cols = [*rows.columns, F.lit(self.mu).alias("mu"), "b_item", b_user.alias("b_user"),
+                b_ug.alias("b_ug"), pred.alias("prediction")]
+        if "rating" in rows.columns:
+            cols.append((F.col("rating") - pred).alias("residual"))
+        return att.select(*cols)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the statistics each row's keys map to.
 
@@ -120,6 +134,8 @@ def fit_statistics(train: DataFrame, *, checkpoint: bool = True) -> EffectStatis
     if checkpoint:
         cells = cells.checkpoint()
     users = cells.groupBy("user_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    if checkpoint:
+        users = users.checkpoint()
     return EffectStatistics(mu, int(head["n"]), items, cells, users)
 
 

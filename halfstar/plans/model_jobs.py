@@ -106,7 +106,7 @@ SELECT user_id, genres, n, b_ug AS effect FROM m_cell
 
 def _val_scored(data: RatingData) -> DataFrame:
     rows = data.val().select("rating_id", "user_id", "item_id", "genres", "rating")
-    return data.final_model().transform(rows)
+    return data.dev_stats.score(rows, FINAL_LAM_USER, FINAL_LAM_UG)
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
