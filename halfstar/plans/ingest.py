@@ -89,9 +89,12 @@ def rating_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: lines, parsed, quarantined and blank lines, and the
     smallest other file whose line sequence is exactly equal.
 
-    Files are first matched by a signature (line count and two XOR hashes of
-    ``(line_no, line)``); only files sharing a signature are compared line by
-    line, joined on ``line_no``, so the exact check touches only likely copies.
+    Files are grouped by a signature (line count and two XOR hashes of
+    ``(line_no, line)``).  Within a group each file is compared line by line
+    with the group's smallest file only, joined on ``line_no``, so the check
+    is linear in the lines even when a file was re-sent many times.  Equal
+    files form a class: each member's copy is the class's smallest file, and
+    the smallest file's copy is the next smallest member.
     """
     t = ingested_lines(spark, data_dir)
     stats = t.groupBy("file_name").agg(
@@ -100,21 +103,21 @@ def rating_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(rl.strip_cr("line") == "", 1)).alias("n_blank"),
         F.bit_xor(F.xxhash64("line_no", "line")).alias("_h1"),
         F.bit_xor(F.hash("line_no", "line").cast("long")).alias("_h2"))
-    a = stats.select(F.col("file_name").alias("a"), "n_lines", "_h1", "_h2")
-    b = stats.select(F.col("file_name").alias("b"), "n_lines", "_h1", "_h2")
-    pairs = a.join(b, ["n_lines", "_h1", "_h2"]).where(F.col("a") != F.col("b")) \
-        .select("a", "b", "n_lines")
-    la = t.select(F.col("file_name").alias("a"), "line_no", F.col("line").alias("la"))
-    lb = t.select(F.col("file_name").alias("b"), "line_no", F.col("line").alias("lb"))
-    matched = (la.join(pairs, "a").join(lb, ["b", "line_no"])
-               .where(F.col("la") == F.col("lb"))
-               .groupBy("a", "b", "n_lines").agg(F.count(F.lit(1)).alias("m")))
-    copies = matched.where(F.col("m") == F.col("n_lines")).groupBy("a") \
-        .agg(F.min("b").alias("copy_of"))
-    return (stats.join(copies, stats.file_name == copies.a, "left")
+    sig = ["n_lines", "_h1", "_h2"]
+    groups = stats.groupBy(*sig).agg(F.min("file_name").alias("_canon"), F.count(F.lit(1)).alias("_size"))
+    members = (stats.join(groups.where(F.col("_size") > 1), sig)
+               .where(F.col("file_name") != F.col("_canon")).select("file_name", "_canon", "n_lines"))
+    mine = t.select("file_name", "line_no", F.col("line").alias("_mine"))
+    canon = t.select(F.col("file_name").alias("_canon"), "line_no", F.col("line").alias("_theirs"))
+    equal = (mine.join(members, "file_name").join(canon, ["_canon", "line_no"])
+             .where(F.col("_mine") == F.col("_theirs"))
+             .groupBy("file_name", "_canon", "n_lines").agg(F.count(F.lit(1)).alias("_m"))
+             .where(F.col("_m") == F.col("n_lines")).select("file_name", "_canon"))
+    canon_copy = equal.groupBy(F.col("_canon").alias("file_name")).agg(F.min("file_name").alias("_next"))
+    return (stats.join(equal, "file_name", "left").join(canon_copy, "file_name", "left")
             .select("file_name", "n_lines", "n_parsed",
-                    (F.col("n_lines") - F.col("n_parsed")).alias("n_quarantined"),
-                    "n_blank", "copy_of"))
+                    (F.col("n_lines") - F.col("n_parsed")).alias("n_quarantined"), "n_blank",
+                    F.coalesce("_canon", "_next").alias("copy_of")))
 
 
 RATING_LINE_FAULTS_SQL = "WITH " + PARSE_LINES_CTE + """,

@@ -79,9 +79,9 @@ FROM dev
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable ratings per star value, with each value's share."""
     usable = RatingData(spark, data_dir).usable()
-    counts = usable.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return counts.select("rating", "n", (F.col("n") / total).alias("share"))
+    counts = usable.groupBy("rating").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.select("rating", "n", (F.col("n") / F.lit(float(total))).alias("share"))
 
 
 RATING_DISTRIBUTION_SQL = "WITH " + USABLE_CTE + """

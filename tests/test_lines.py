@@ -59,12 +59,14 @@ def test_rating_line_faults_finds_exact_copies(spark, scratch):
     from halfstar.plans.ingest import rating_line_faults
     rows = []
     for f, lines in {"a.dat": ["1::2::3::4", "", "x"], "a-resent.dat": ["1::2::3::4", "", "x"],
+                     "a-resent2.dat": ["1::2::3::4", "", "x"],
                      "b.dat": ["1::2::3::4", "", "y"], "c.dat": ["", "1::2::3::4", "x"]}.items():
         rows += [(f, i + 1, line) for i, line in enumerate(lines)]
     spark.createDataFrame(rows, "file_name string, line_no long, line string") \
         .write.parquet(scratch + "/rating_lines.parquet")
     got = {r.file_name: r for r in rating_line_faults(spark, scratch).collect()}
     assert got["a.dat"].copy_of == "a-resent.dat" and got["a-resent.dat"].copy_of == "a.dat"
+    assert got["a-resent2.dat"].copy_of == "a.dat"
     assert got["b.dat"].copy_of is None and got["c.dat"].copy_of is None
     assert (got["a.dat"].n_lines, got["a.dat"].n_parsed, got["a.dat"].n_blank) == (3, 1, 1)
 
