@@ -65,8 +65,9 @@ def test_rating_line_faults_finds_exact_copies(spark, scratch):
     spark.createDataFrame(rows, "file_name string, line_no long, line string") \
         .write.parquet(scratch + "/rating_lines.parquet")
     got = {r.file_name: r for r in rating_line_faults(spark, scratch).collect()}
-    assert got["a.dat"].copy_of == "a-resent.dat" and got["a-resent.dat"].copy_of == "a.dat"
-    assert got["a-resent2.dat"].copy_of == "a.dat"
+    # '-' sorts before '.', so a-resent.dat is the smallest of the three equal files
+    assert got["a.dat"].copy_of == "a-resent.dat" and got["a-resent2.dat"].copy_of == "a-resent.dat"
+    assert got["a-resent.dat"].copy_of == "a-resent2.dat"
     assert got["b.dat"].copy_of is None and got["c.dat"].copy_of is None
     assert (got["a.dat"].n_lines, got["a.dat"].n_parsed, got["a.dat"].n_blank) == (3, 1, 1)
 
