@@ -21,8 +21,10 @@ def col(c: str | Column) -> Column:
 
 
 def is_half_star(c: str | Column) -> Column:
-    """True when the value is on the half-star scale; null and NaN are not."""
-    return F.coalesce(col(c).isin(HALF_STARS), F.lit(False))
+    """True when the value is on the half-star scale, false otherwise (null and
+    NaN included, so its negation selects the unusable rows).  Written as two
+    plain predicates so that both reach the Parquet scan as pushed filters."""
+    return col(c).isNotNull() & col(c).isin(HALF_STARS)
 
 
 def release_year(title: str | Column) -> Column:

@@ -48,6 +48,14 @@ def archive_quarantine(scan: DataFrame, parsed: DataFrame) -> DataFrame:
     return bad.unionByName(missing).unionByName(lines)
 
 
+def archive_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable archives, archives without a ratings member and archive
+    rating lines that do not parse, with the reason for each."""
+    scan = archive_scan(spark, data_dir)
+    parsed = rl.parse_lines(arc.chosen_member_lines(scan, "ratings.dat"), "archive_name", "line_no")
+    return archive_quarantine(scan, parsed)
+
+
 def ingest_rating_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings parsed from every readable archive's ``ratings.dat``.
 

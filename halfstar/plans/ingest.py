@@ -42,6 +42,7 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating line that does not parse: ``file_name, line_no, line, reason``."""
     t = ingested_lines(spark, data_dir)
     return rl.quarantined_rows(t.where(F.col("outcome") == "quarantined"), "file_name", "line_no")
 
@@ -84,6 +85,10 @@ INGEST_RATING_LINES_SQL = "WITH " + PARSE_LINES_CTE + """
 SELECT * FROM batch
 """
 
+RATING_LINE_QUARANTINE_SQL = "WITH " + PARSE_LINES_CTE + """
+SELECT file_name, line_no, line, reason FROM lines_judged WHERE reason IS NOT NULL
+"""
+
 
 def rating_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: lines, parsed, quarantined and blank lines, and the

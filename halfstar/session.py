@@ -20,6 +20,21 @@ from pyspark.sql.utils import AnalysisException
 
 _MARKER_SCHEMA = "key string, note string"
 
+# Session settings the jobs are designed for: adaptive execution re-plans joins
+# from measured sizes (broadcast only below the threshold) and splits skewed
+# join partitions, so a hot user or film does not land in one task.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def _package_digest() -> str:
     """Digest of the package source, so code changes never reuse stale tables."""
