@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import rmse
+from halfstar.session import literal_rows
 
 EFFECT_COLUMNS = ["b_item", "b_user", "b_ug"]
 
@@ -183,8 +184,8 @@ class AdditiveModel:
         """All model entries as one table:
         ``effect, item_id, user_id, genres, value, n``."""
         spark = self.items.sparkSession
-        mean = spark.createDataFrame(
-            [("mean", None, None, None, self.mu, self.n)],
+        mean = literal_rows(
+            spark, [("mean", None, None, None, self.mu, self.n)],
             "effect string, item_id long, user_id long, genres string, value double, n long")
         items = self.items.select(F.lit("item").alias("effect"), "item_id",
                                   F.lit(None).cast("long").alias("user_id"),
@@ -205,8 +206,8 @@ class AdditiveModel:
         then a ``_done`` marker, so a reader never sees half a model."""
         from halfstar.session import mark_complete
         spark = self.items.sparkSession
-        spark.createDataFrame(
-            [(self.mu, self.n, self.lam_user, self.lam_ug, fitted_on)],
+        literal_rows(
+            spark, [(self.mu, self.n, self.lam_user, self.lam_ug, fitted_on)],
             "mu double, n long, lam_user double, lam_ug double, fitted_on string",
         ).coalesce(1).write.mode("overwrite").parquet(folder + "/params")
         self.items.write.mode("overwrite").parquet(folder + "/item")

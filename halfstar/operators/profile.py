@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from halfstar.functions.columns import epoch_seconds
+from halfstar.session import literal_rows
 
 
 def sql_type(dt: T.DataType) -> str:
@@ -40,8 +41,8 @@ def numeric_profile(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("c"))), F.lit(0)).alias("n_null"),
         F.count("v").alias("n_distinct"),
         F.min("v").alias("min_value"), F.max("v").alias("max_value"))
-    types = df.sparkSession.createDataFrame(
-        [(f.name, sql_type(f.dataType), i) for i, f in enumerate(df.schema.fields)],
+    types = literal_rows(
+        df.sparkSession, [(f.name, sql_type(f.dataType), i) for i, f in enumerate(df.schema.fields)],
         "column string, type string, pos int")
     return (prof.join(F.broadcast(types), "column").orderBy("pos")
             .select("column", "type", F.col("n_rows").cast("long"), F.col("n_null").cast("long"),
@@ -61,8 +62,8 @@ def text_profile(df: DataFrame) -> DataFrame:
         F.sum("c").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("c"))), F.lit(0)).alias("n_null"),
         F.count(F.lit(1)).alias("n_distinct"))
-    types = df.sparkSession.createDataFrame(
-        [(f.name, sql_type(f.dataType), i) for i, f in enumerate(df.schema.fields)],
+    types = literal_rows(
+        df.sparkSession, [(f.name, sql_type(f.dataType), i) for i, f in enumerate(df.schema.fields)],
         "column string, type string, pos int")
     return (prof.join(F.broadcast(types), "column").orderBy("pos")
             .select("column", "type", F.col("n_rows").cast("long"), F.col("n_null").cast("long"),

@@ -102,6 +102,16 @@ def _boundary_buckets(keyed: DataFrame, stratum: str, prefix_len: int,
     return [(r[0], r[1], int(r[2]), int(r[3]), int(r[4]), int(r[5])) for r in found]
 
 
+def first_prefix_length(n_rows: int) -> int:
+    """Hex digits of the first bucket level: about ``sqrt(n)`` buckets, so the
+    bucket count table and the one bucket ranked at the end are both near
+    ``sqrt(n)`` rows (1.4 million at two trillion rows)."""
+    length = 1
+    while 16 ** length * 16 ** length < n_rows and length < 12:
+        length += 1
+    return length
+
+
 def find_cutoffs(keyed: DataFrame, stratum: str, key: str, percent: int, *,
                  max_bucket_rows: int = 2_000_000, step: int = 4
                  ) -> tuple[dict[int, tuple[int, int]], dict[int, tuple[str, int]]]:
@@ -113,7 +123,7 @@ def find_cutoffs(keyed: DataFrame, stratum: str, key: str, percent: int, *,
     prefix bucket per stratum, refined until it holds at most
     ``max_bucket_rows`` rows.
     """
-    prefix_len = step
+    prefix_len = first_prefix_length(keyed.count())
     found = _boundary_buckets(keyed, stratum, prefix_len, percent=percent)
     sizes = {r[0]: (r[4], r[5]) for r in found}
     final: dict[int, tuple[str, int]] = {}

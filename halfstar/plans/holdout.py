@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar import session
 from halfstar.operators import split
 from halfstar.plans.data import HOLDOUT_PERCENT, HOLDOUT_SEED, RatingData
 from halfstar.plans.sql_parts import HOLDOUT_CTE, TUNING_CTE, USABLE_CTE
@@ -21,7 +22,7 @@ def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     for i, (q, v) in enumerate(zip((0, 25, 50, 75, 100), values)):
         is_cut = q in (25, 50, 75) and v is not None and values[i - 1] is not None and v > values[i - 1]
         rows.append((q, v, bool(is_cut)))
-    return spark.createDataFrame(rows, "q int, value double, is_cut boolean")
+    return session.literal_rows(spark, rows, "q int, value double, is_cut boolean")
 
 
 RATING_STRATA_SQL = "WITH " + USABLE_CTE + """,
@@ -83,7 +84,8 @@ def holdout_stratum_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
                   F.count(F.when(F.col("candidate"), 1)).alias("n_candidates"),
                   F.count(F.when(F.col("split") == "val", 1)).alias("n_val")))
     rising = [cuts[k] for k in range(1, len(cuts)) if cuts[k] > cuts[k - 1]]
-    bounds = spark.createDataFrame(
+    bounds = session.literal_rows(
+        spark,
         [(s, rising[s - 1] if s >= 1 else None, rising[s] if s < len(rising) else None)
          for s in range(len(rising) + 1)],
         "stratum int, lower double, upper double")

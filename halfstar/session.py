@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 _MARKER_SCHEMA = "key string, note string"
@@ -75,6 +76,18 @@ def table_key(*parts: object) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:20]
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table of literal rows, built inside the JVM (no Python worker).
+
+    ``schema`` is a simple DDL list such as ``"q int, value double"``.
+    """
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
+    structs = [F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, checked through the data source API."""
     try:
@@ -91,7 +104,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def mark_complete(spark: SparkSession, folder: str, note: str = "") -> None:
     """Write the ``_done`` marker, last, after every data file is committed."""
-    spark.createDataFrame([(folder, note)], _MARKER_SCHEMA).coalesce(1) \
+    literal_rows(spark, [(folder, note)], _MARKER_SCHEMA).coalesce(1) \
         .write.mode("overwrite").parquet(folder + "/_done")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
+from halfstar.session import literal_rows
 from halfstar.sources.tables import SCHEMAS
 
 
@@ -75,9 +76,9 @@ class Snapshots:
 
     def read_or_empty(self, before: int | None = None) -> DataFrame:
         df = self.read(before)
-        return df if df is not None else self.spark.createDataFrame([], self.schema)
+        return df if df is not None else literal_rows(self.spark, [], self.schema)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder}/v={batch_id}")
-        self.spark.createDataFrame([(int(batch_id),)], "version long").coalesce(1) \
+        literal_rows(self.spark, [(int(batch_id),)], "version long").coalesce(1) \
             .write.mode("append").parquet(self.folder + "/log")
