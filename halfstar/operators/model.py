@@ -201,33 +201,36 @@ class AdditiveModel:
         return mean.unionByName(items).unionByName(users).unionByName(cells)
 
     def save(self, folder: str, *, fitted_on: str = "") -> None:
-        """Write the model as tables under ``folder``: ``mean``, ``item``,
-        ``user``, ``user_genre`` and ``params`` (shrinkage and training set),
-        then a ``_done`` marker, so a reader never sees half a model."""
-        from halfstar.session import mark_complete
+        """Write the model as tables ``mean``/``params``, ``item``, ``user`` and
+        ``user_genre`` (with the shrinkage values and the training set) into a
+        new attempt folder under ``folder``, then a marker naming it, so a
+        reader never sees half a model and nothing is overwritten."""
+        from halfstar.session import attempt_id, mark_complete
         spark = self.items.sparkSession
+        base = f"{folder}/model-{attempt_id()}"
         literal_rows(
             spark, [(self.mu, self.n, self.lam_user, self.lam_ug, fitted_on)],
             "mu double, n long, lam_user double, lam_ug double, fitted_on string",
-        ).coalesce(1).write.mode("overwrite").parquet(folder + "/params")
-        self.items.write.mode("overwrite").parquet(folder + "/item")
-        self.users.write.mode("overwrite").parquet(folder + "/user")
-        self.cells.write.mode("overwrite").parquet(folder + "/user_genre")
-        mark_complete(spark, folder, "additive model")
+        ).coalesce(1).write.mode("errorifexists").parquet(base + "/params")
+        self.items.write.mode("errorifexists").parquet(base + "/item")
+        self.users.write.mode("errorifexists").parquet(base + "/user")
+        self.cells.write.mode("errorifexists").parquet(base + "/user_genre")
+        mark_complete(spark, folder, "additive model", base)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "AdditiveModel":
         """Read a model written by ``save``; nothing is refitted."""
-        from halfstar.session import is_complete
-        if not is_complete(spark, folder):
+        from halfstar.session import completed_path
+        base = completed_path(spark, folder)
+        if base is None:
             raise FileNotFoundError(f"no complete model at {folder}")
         p = spark.read.schema(
             "mu double, n long, lam_user double, lam_ug double, fitted_on string"
-        ).parquet(folder + "/params").first()
-        items = spark.read.schema("item_id long, n long, effect double").parquet(folder + "/item")
-        users = spark.read.schema("user_id long, n long, effect double").parquet(folder + "/user")
+        ).parquet(base + "/params").first()
+        items = spark.read.schema("item_id long, n long, effect double").parquet(base + "/item")
+        users = spark.read.schema("user_id long, n long, effect double").parquet(base + "/user")
         cells = spark.read.schema("user_id long, genres string, n long, effect double") \
-            .parquet(folder + "/user_genre")
+            .parquet(base + "/user_genre")
         return cls(p["mu"], p["n"], items, users, cells, p["lam_user"], p["lam_ug"])
 
 

@@ -5,6 +5,10 @@ named by ``spark.checkpoint.dir`` (never a machine-local temporary folder), so
 a lost executor only costs the recomputation of its own tasks.  A table is
 keyed by its inputs and by the package source, and a complete copy is reused
 by later jobs instead of being recomputed.
+
+Writes never overwrite or delete: each goes to a new attempt folder, and a
+``_done-<id>`` marker naming it is written after all its files are committed.
+Readers follow the marker, so an attempt stopped halfway is never read.
 """
 
 from __future__ import annotations
@@ -97,40 +101,72 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def attempt_id() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+# Completed tables never change, so their data folders are remembered per process.
+_COMPLETED: dict[str, str] = {}
+
+
+def completed_path(spark: SparkSession, folder: str) -> str | None:
+    """The data folder named by a ``_done-*`` marker of ``folder``, or None.
+
+    Every write goes to a new attempt folder and its marker is written last,
+    so a marker only ever names fully committed data; a stopped attempt leaves
+    an unmarked folder that readers never see.  Nothing is overwritten.
+    """
+    if folder in _COMPLETED:
+        return _COMPLETED[folder]
+    try:
+        rows = (spark.read.schema(_MARKER_SCHEMA).parquet(folder + "/_done-*")
+                .select("key").orderBy("key").limit(1).collect())
+    except AnalysisException:
+        return None
+    if not rows:
+        return None
+    _COMPLETED[folder] = rows[0][0]
+    return rows[0][0]
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """A table folder is complete once its ``_done`` marker was written."""
-    return path_exists(spark, folder + "/_done")
+    return completed_path(spark, folder) is not None
 
 
-def mark_complete(spark: SparkSession, folder: str, note: str = "") -> None:
-    """Write the ``_done`` marker, last, after every data file is committed."""
-    literal_rows(spark, [(folder, note)], _MARKER_SCHEMA).coalesce(1) \
-        .write.mode("overwrite").parquet(folder + "/_done")
+def mark_complete(spark: SparkSession, folder: str, note: str = "", data: str | None = None) -> None:
+    """Write a new ``_done-<id>`` marker naming ``data`` (default ``folder``),
+    after every data file is committed."""
+    literal_rows(spark, [(data or folder, note)], _MARKER_SCHEMA).coalesce(1) \
+        .write.mode("errorifexists").parquet(f"{folder}/_done-{attempt_id()}")
 
 
 def write_table(df: DataFrame, folder: str, *, partition_by: Iterable[str] = (),
-                note: str = "") -> None:
-    """Write ``df`` as Parquet under ``folder/data`` and then mark it complete."""
-    spark = df.sparkSession
-    writer = df.write.mode("overwrite")
+                note: str = "") -> str:
+    """Write ``df`` as Parquet into a new attempt folder under ``folder`` and
+    mark it complete; returns the data folder."""
+    data = f"{folder}/data-{attempt_id()}"
+    writer = df.write.mode("errorifexists")
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)
-    writer.parquet(folder + "/data")
-    mark_complete(spark, folder, note)
+    writer.parquet(data)
+    mark_complete(df.sparkSession, folder, note, data)
+    return data
 
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder + "/data")
+    data = completed_path(spark, folder)
+    if data is None:
+        raise FileNotFoundError(f"no complete table at {folder}")
+    return spark.read.parquet(data)
 
 
 def materialize(spark: SparkSession, name: str, key_parts: Iterable[object],
                 build: Callable[[], DataFrame]) -> DataFrame:
     """Return the table ``name`` for ``key_parts``, building and writing it once.
 
-    The folder is ``<work root>/<name>/<key>``.  A folder without its marker
-    is treated as absent and rewritten, so a job stopped halfway never leaves
-    a table that looks complete.
+    The folder is ``<work root>/<name>/<key>``.  A folder without a marker is
+    treated as absent and a new attempt is written beside what is there.
     """
     folder = f"{work_root(spark)}/{name}/{table_key(name, *key_parts)}"
     if not is_complete(spark, folder):

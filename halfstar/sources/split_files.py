@@ -33,25 +33,27 @@ def _columns() -> list[str]:
 
 
 def save_splits(df: DataFrame, folder: str, fmt: str = "parquet") -> None:
-    """Write labelled rows (the columns of ``SPLIT_FILE_SCHEMA``) under
-    ``folder``, one sub-folder per split, then mark the folder complete."""
-    writer = df.select(*_columns()).write.mode("overwrite").partitionBy("split")
+    """Write labelled rows (the columns of ``SPLIT_FILE_SCHEMA``) into a new
+    attempt folder under ``folder``, one sub-folder per split, then a marker
+    naming it.  Existing files are never overwritten."""
+    data = f"{folder}/data-{session.attempt_id()}"
+    writer = df.select(*_columns()).write.mode("errorifexists").partitionBy("split")
     if fmt == "csv":
         writer.options(**_CSV).option("ignoreLeadingWhiteSpace", False) \
-            .option("ignoreTrailingWhiteSpace", False).csv(folder + "/data")
+            .option("ignoreTrailingWhiteSpace", False).csv(data)
     elif fmt == "parquet":
-        writer.parquet(folder + "/data")
+        writer.parquet(data)
     else:
         raise ValueError(f"unknown format {fmt!r}")
-    session.mark_complete(df.sparkSession, folder, f"labelled splits ({fmt})")
+    session.mark_complete(df.sparkSession, folder, f"labelled splits ({fmt})", data)
 
 
 def load_splits(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Read splits written by ``save_splits`` with the declared schema."""
-    if not session.is_complete(spark, folder):
+    data = session.completed_path(spark, folder)
+    if data is None:
         raise FileNotFoundError(f"no complete saved splits at {folder}")
     reader = spark.read.schema(SPLIT_FILE_SCHEMA)
     if fmt == "csv":
-        return reader.options(**_CSV).option("multiLine", True).option("mode", "FAILFAST") \
-            .csv(folder + "/data")
-    return reader.parquet(folder + "/data")
+        return reader.options(**_CSV).option("multiLine", True).option("mode", "FAILFAST").csv(data)
+    return reader.parquet(data)

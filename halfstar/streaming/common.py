@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
-from halfstar.session import literal_rows
+from halfstar.session import attempt_id, literal_rows
 from halfstar.sources.tables import SCHEMAS
 
 
@@ -42,11 +42,12 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, *, name: str
 
 
 class Snapshots:
-    """Complete versions of a table, one per micro-batch, under ``folder``.
+    """Versions of a table, one per micro-batch, under ``folder``.
 
-    ``write`` stores version ``batch_id`` (overwriting a half-written or
-    replayed one) and only then records it in the log, so ``read`` returns
-    the newest version that was written completely.
+    ``write`` stores version ``batch_id`` in a new attempt folder and only
+    then records ``(version, path)`` in the log, so readers see only complete
+    versions.  A replayed batch writes another attempt of the same version
+    (same content) beside the first; nothing is overwritten or removed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
@@ -56,29 +57,40 @@ class Snapshots:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version long").parquet(self.folder + "/log")
+            return self.spark.read.schema("version long, path string").parquet(self.folder + "/log")
         except AnalysisException:
             return None
 
-    def latest_version(self, before: int | None = None) -> int | None:
+    def _paths(self, before: int | None = None) -> list[tuple[int, str]]:
+        """One complete attempt per version: ``(version, path)`` in version order."""
         log = self._log()
         if log is None:
-            return None
+            return []
         if before is not None:
             log = log.where(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
+        rows = log.groupBy("version").agg(F.max("path").alias("path")).orderBy("version").collect()
+        return [(r[0], r[1]) for r in rows]
 
     def read(self, before: int | None = None) -> DataFrame | None:
-        v = self.latest_version(before)
-        if v is None:
+        """The newest complete version (older than ``before`` when given)."""
+        paths = self._paths(before)
+        if not paths:
             return None
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/v={v}")
+        return self.spark.read.schema(self.schema).parquet(paths[-1][1])
 
     def read_or_empty(self, before: int | None = None) -> DataFrame:
         df = self.read(before)
         return df if df is not None else literal_rows(self.spark, [], self.schema)
 
+    def read_all(self) -> DataFrame:
+        """Every complete version together, each batch's rows once."""
+        paths = [p for _, p in self._paths()]
+        if not paths:
+            return literal_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.folder}/v={batch_id}")
-        literal_rows(self.spark, [(int(batch_id),)], "version long").coalesce(1) \
+        path = f"{self.folder}/v={int(batch_id)}/attempt={attempt_id()}"
+        df.write.mode("errorifexists").parquet(path)
+        literal_rows(self.spark, [(int(batch_id), path)], "version long, path string").coalesce(1) \
             .write.mode("append").parquet(self.folder + "/log")

@@ -93,6 +93,8 @@ def stream_item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- daily volume with late data ----------------------------------------------------------
 
 OPEN_DAYS_SCHEMA = "day date, n long, rating_sum double, progress timestamp"
+TOO_LATE_SCHEMA = ("rating_id long, user_id long, item_id long, rating double, rated_at timestamp, "
+                   "received_at timestamp")
 
 
 def stream_daily_rating_volume(spark: SparkSession, data_dir: str,
@@ -111,13 +113,15 @@ def stream_daily_rating_volume(spark: SparkSession, data_dir: str,
     """
     out = _folder(spark, "stream_daily_rating_volume", data_dir)
     open_days = Snapshots(spark, out + "/open", OPEN_DAYS_SCHEMA)
+    closed_days = Snapshots(spark, out + "/closed", "day date, n long, rating_sum double")
+    set_aside = Snapshots(spark, out + "/too_late", TOO_LATE_SCHEMA)
     limit = F.expr(f"INTERVAL {int(late_days)} DAYS")
     events = _usable_events(spark, data_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         too_late = F.col("received_at") > F.col("rated_at") + limit
         batch = batch.select("rating_id", "user_id", "item_id", "rating", "rated_at", "received_at")
-        batch.where(too_late).write.mode("overwrite").parquet(f"{out}/too_late/batch={batch_id}")
+        set_aside.write(batch.where(too_late), batch_id)
         counted = batch.where(~too_late).groupBy(utc_day("rated_at").alias("day")).agg(
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"))
         prev = open_days.read_or_empty(before=batch_id)
@@ -130,16 +134,12 @@ def stream_daily_rating_volume(spark: SparkSession, data_dir: str,
             closing = F.lit(False)
         else:
             closing = F.date_add("day", 1).cast("timestamp") + limit <= F.lit(progress)
-        merged.where(closing).write.mode("overwrite").parquet(f"{out}/closed/batch={batch_id}")
+        closed_days.write(merged.where(closing), batch_id)
         open_days.write(merged.where(~closing).withColumn("progress", F.lit(progress).cast("timestamp")),
                         batch_id)
 
     run_until_caught_up(events.writeStream.foreachBatch(step), out + "/checkpoint")
-    days = open_days.read_or_empty().select("day", "n", "rating_sum")
-    if session.path_exists(spark, out + "/closed"):
-        closed = spark.read.schema("day date, n long, rating_sum double, batch long") \
-            .parquet(out + "/closed").select("day", "n", "rating_sum")
-        days = days.unionByName(closed)
+    days = open_days.read_or_empty().select("day", "n", "rating_sum").unionByName(closed_days.read_all())
     totals = days.groupBy("day").agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"))
     return totals.select("day", "n", (F.col("rating_sum") / F.col("n")).alias("mean_rating"))
 
