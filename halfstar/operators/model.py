@@ -50,6 +50,29 @@ class EffectStatistics:
     cells: DataFrame   # user_id, genres, n, s
     users: DataFrame   # user_id, n, s
 
+    def save(self, folder: str) -> None:
+        """Write the statistics (mean, film, cell tables) as one complete attempt."""
+        from halfstar.session import attempt_id, mark_complete
+        spark = self.items.sparkSession
+        base = f"{folder}/stats-{attempt_id()}"
+        literal_rows(spark, [(self.mu, self.n)], "mu double, n long").coalesce(1) \
+            .write.mode("errorifexists").parquet(base + "/head")
+        self.items.write.mode("errorifexists").parquet(base + "/items")
+        self.cells.write.mode("errorifexists").parquet(base + "/cells")
+        mark_complete(spark, folder, "effect statistics", base)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "EffectStatistics":
+        from halfstar.session import completed_path
+        base = completed_path(spark, folder)
+        if base is None:
+            raise FileNotFoundError(f"no complete statistics at {folder}")
+        head = spark.read.schema("mu double, n long").parquet(base + "/head").first()
+        items = spark.read.schema("item_id long, n long, effect double").parquet(base + "/items")
+        cells = spark.read.schema("user_id long, genres string, n long, s double").parquet(base + "/cells")
+        users = cells.groupBy("user_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        return cls(head["mu"], head["n"], items, cells, users)
+
     def model(self, lam_user: float = 0.0, lam_ug: float = 0.0) -> "AdditiveModel":
         users = self.users.select(
             "user_id", "n", (F.col("s") / (F.col("n") + F.lit(float(lam_user)))).alias("effect"))

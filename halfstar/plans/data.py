@@ -114,13 +114,21 @@ class RatingData:
         return self.tuning().where(F.col("part") == "test")
 
     # -- model statistics -------------------------------------------------
+    def _stats(self, name: str, train) -> EffectStatistics:
+        """Model statistics of a training set, fitted once per input and
+        written, so every later job loads them instead of refitting."""
+        folder = f"{session.work_root(self.spark)}/{name}/{session.table_key(name, *self._inputs)}"
+        if not session.is_complete(self.spark, folder):
+            fit_statistics(train().select("user_id", "item_id", "genres", "rating")).save(folder)
+        return EffectStatistics.load(self.spark, folder)
+
     @cached_property
     def dev_stats(self) -> EffectStatistics:
-        return fit_statistics(self.dev().select("user_id", "item_id", "genres", "rating"))
+        return self._stats("dev_stats", self.dev)
 
     @cached_property
     def inner_stats(self) -> EffectStatistics:
-        return fit_statistics(self.inner_train().select("user_id", "item_id", "genres", "rating"))
+        return self._stats("inner_stats", self.inner_train)
 
     def final_model(self) -> AdditiveModel:
         return self.dev_stats.model(FINAL_LAM_USER, FINAL_LAM_UG)
