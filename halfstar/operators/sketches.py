@@ -3,8 +3,10 @@
 * distinct counts: Theta sketches (exact while a column holds fewer distinct
   values than the sketch's nominal entries, relative error about
   ``1/sqrt(2**lg_entries)`` beyond); duplicates never change them;
-* quantiles: ``percentile_approx``, whose rank error is at most
-  ``1/accuracy`` of the row count and whose answers are values of the data;
+* quantiles: ``percentile_approx`` (rank error at most ``1/accuracy`` of the
+  row count, answers are values of the data), then one counting pass that
+  picks, between each answer and the value below it, the one nearer the
+  target rank;
 * heavy hitters: ``approx_top_k`` (a frequent-items sketch with a bounded
   map), whose count error is a small fraction of the row count.
 
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.session import literal_rows
+
 LG_ENTRIES = 16          # 65,536 nominal entries: exact below that, ~0.4% error above
 QUANTILE_ACCURACY = 10_000
 TOP_K_TRACKED = 100_000
@@ -33,12 +37,36 @@ def distinct_estimate(key: Column, lg_entries: int = LG_ENTRIES) -> Column:
 
 def approx_quantiles(df: DataFrame, column: str, percents: list[int],
                      accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """``q, value`` for each percent, ``value`` a value of ``column``."""
+    """``q, value`` for each percent, ``value`` a value of ``column`` whose
+    rank (rows at or below it) lies closest to ``q * n / 100``.
+
+    A first pass sketches the quantiles (the smallest value reaching each
+    target rank, up to ``n / accuracy``).  When one value holds many rows,
+    the value just below it can be nearer the target, so a second pass
+    counts, for each sketched value, the rows below and at it and finds the
+    largest value below it; the nearer of the two is kept.  Both passes are
+    single aggregates with bounded memory.
+    """
+    spark = df.sparkSession
+    c = F.col(column)
     probs = [p / 100 for p in percents]
-    row = df.agg(F.percentile_approx(column, probs, accuracy).alias("v"))
-    return row.select(F.posexplode("v").alias("i", "value")).select(
-        F.element_at(F.array(*[F.lit(p) for p in percents]), F.col("i") + 1).cast("int").alias("q"),
-        "value")
+    sketched = df.agg(F.percentile_approx(c, probs, accuracy)).first()[0] or []
+    dtype = df.schema[column].dataType.simpleString()
+    if not sketched:
+        return literal_rows(spark, [], f"q int, value {dtype}")
+    aggs = [F.count(c).alias("n")]
+    for i, v in enumerate(sketched):
+        aggs += [F.max(F.when(c < F.lit(v), c)).alias(f"below{i}"),
+                 F.count(F.when(c < F.lit(v), 1)).alias(f"rank_below{i}"),
+                 F.count(F.when(c <= F.lit(v), 1)).alias(f"rank_at{i}")]
+    row = df.agg(*aggs).first()
+    out = []
+    for i, (p, v) in enumerate(zip(percents, sketched)):
+        target = p * row["n"] / 100
+        below = row[f"below{i}"]
+        keep_below = below is not None and abs(row[f"rank_below{i}"] - target) < abs(row[f"rank_at{i}"] - target)
+        out.append((p, below if keep_below else v))
+    return literal_rows(spark, out, f"q int, value {dtype}")
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float, *,
