@@ -212,3 +212,14 @@ def strata_table(cuts: list[float], cutoffs: list[Cutoff]) -> list[tuple]:
         upper = rising[s] if s < len(rising) else None
         out.append((s, lower, upper))
     return out
+
+
+def stratified_split(df: DataFrame, *, by: str, key: str, percent: int, seed: int,
+                     stratum: str = "stratum", flag: str = "candidate") -> tuple[DataFrame, list[float]]:
+    """Strata from the exact quartiles of ``by``, then the seeded draw of
+    ``ceil(n * percent / 100)`` rows per stratum.  Returns the rows with
+    ``stratum`` and ``flag`` added, and the quartile cut points."""
+    cuts = exact_quantiles(df, by)
+    strat = df.withColumn(stratum, stratum_of(by, cuts))
+    drawn, _ = draw_stratified(strat, stratum=stratum, key=key, percent=percent, seed=seed, flag=flag)
+    return drawn, cuts

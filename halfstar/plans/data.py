@@ -72,11 +72,8 @@ class RatingData:
         folder = f"{session.work_root(self.spark)}/holdout/" \
                  f"{session.table_key('holdout', HOLDOUT_PERCENT, HOLDOUT_SEED, *self._inputs)}"
         if not session.is_complete(self.spark, folder):
-            usable = self.usable()
-            cuts = self.rating_cuts()
-            strat = usable.withColumn("stratum", split.stratum_of("rating", cuts))
-            drawn, _ = split.draw_stratified(strat, stratum="stratum", key="rating_id",
-                                             percent=HOLDOUT_PERCENT, seed=HOLDOUT_SEED)
+            drawn, _ = split.stratified_split(self.usable(), by="rating", key="rating_id",
+                                              percent=HOLDOUT_PERCENT, seed=HOLDOUT_SEED)
             labelled = split.repair_coverage(drawn)
             session.write_table(labelled, folder, partition_by=["split"], note="holdout")
         return session.read_table(self.spark, folder)
@@ -98,10 +95,8 @@ class RatingData:
                  f"{session.table_key('tuning', TUNING_PERCENT, TUNING_SEED, *self._inputs)}"
         if not session.is_complete(self.spark, folder):
             dev = self.dev().select("rating_id", "user_id", "item_id", "rating", "genres")
-            cuts = self.item_cuts()
-            strat = dev.withColumn("tuning_stratum", split.stratum_of("item_id", cuts))
-            drawn, _ = split.draw_stratified(strat, stratum="tuning_stratum", key="rating_id",
-                                             percent=TUNING_PERCENT, seed=TUNING_SEED, flag="_test")
+            drawn, _ = split.stratified_split(dev, by="item_id", key="rating_id", percent=TUNING_PERCENT,
+                                              seed=TUNING_SEED, stratum="tuning_stratum", flag="_test")
             parted = drawn.withColumn("part", F.when(F.col("_test"), "test").otherwise("train")) \
                 .drop("_test")
             session.write_table(parted, folder, partition_by=["part"], note="tuning")

@@ -9,6 +9,7 @@ from halfstar import session
 from halfstar.functions.columns import rmse
 from halfstar.operators.model import AdditiveModel, cell_effect_expr, user_effect_expr
 from halfstar.plans.data import FINAL_LAM_UG, FINAL_LAM_USER, RatingData
+from halfstar.operators.tune import GRID, select_lambda, shrinkage_curve
 from halfstar.plans.sql_parts import FINAL_CTE, HOLDOUT_CTE, TUNING_CTE, model_cte, score_cte
 
 TARGET_RMSE = 0.86490
@@ -257,26 +258,10 @@ UNION ALL SELECT 'user_genre', tr.r_user_genre, te.r_user_genre, te.r_user_genre
 
 # -- shrinkage sweeps ------------------------------------------------------------
 
-GRID = list(range(1, 11))
-
-
 def _sweep(data: RatingData, which: str) -> DataFrame:
-    """Inner-test RMSE for each shrinkage in 1..10, from one attach of the
-    inner-train statistics: a group's residual sum and count do not depend on
-    its own shrinkage, so every grid point is an expression over the same rows
-    and one aggregate returns the whole curve."""
-    stats = data.inner_stats
+    """Inner-test RMSE for each shrinkage in 1..10 from the inner-train statistics."""
     rows = data.inner_test().select("user_id", "item_id", "genres", "rating")
-    att = stats.attach(rows).withColumn("mu", F.lit(stats.mu))
-    base = F.col("mu") + F.col("b_item")
-    if which == "user":
-        preds = {str(lam): base + user_effect_expr(lam) for lam in GRID}
-    else:
-        preds = {str(lam): base + user_effect_expr(FINAL_LAM_USER)
-                 + cell_effect_expr(FINAL_LAM_USER, lam) for lam in GRID}
-    wide = att.agg(*[rmse("rating", p).alias(k) for k, p in preds.items()])
-    return (wide.unpivot([], list(preds), "lam", "rmse")
-            .select(F.col("lam").cast("int").alias("lam"), "rmse"))
+    return shrinkage_curve(data.inner_stats, rows, which, lam_user=FINAL_LAM_USER)
 
 
 def sweep_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,9 +300,7 @@ def tune_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
     data = RatingData(spark, data_dir)
     curves = (_sweep(data, "user").withColumn("effect", F.lit("user"))
               .unionByName(_sweep(data, "user_genre").withColumn("effect", F.lit("user_genre"))))
-    w = Window.partitionBy("effect").orderBy(F.col("rmse").asc_nulls_last(), F.col("lam"))
-    out = curves.withColumn("best", F.row_number().over(w) == 1) \
-        .select("effect", "lam", "rmse", "best")
+    out = select_lambda(curves).select("effect", "lam", "rmse", "best")
     return session.materialize(spark, "tune_shrinkage", [data._inputs], lambda: out)
 
 
