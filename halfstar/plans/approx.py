@@ -27,7 +27,7 @@ def approx_dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                     distinct_estimate(F.xxhash64(F.col("user_id"), null_safe_key("genres"))).alias("cells_est"))
 
 
-APPROX_DATASET_COUNTS_SQL = "WITH " + USABLE_CTE + """
+EXACT_DATASET_COUNTS_SQL = "WITH " + USABLE_CTE + """
 SELECT count(DISTINCT user_id)::DOUBLE AS users_est, count(DISTINCT item_id)::DOUBLE AS items_est,
        (SELECT count(*) FROM (SELECT DISTINCT genres FROM rated))::DOUBLE AS genres_est,
        (SELECT count(*) FROM (SELECT DISTINCT user_id, genres FROM rated))::DOUBLE AS cells_est
@@ -45,9 +45,9 @@ def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(RatingData(spark, data_dir).usable(), "item_id", 0.01)
 
 
-APPROX_TOP_ITEMS_SQL = "WITH " + USABLE_CTE + """,
+EXACT_ITEM_COUNTS_SQL = "WITH " + USABLE_CTE + """,
 c AS (SELECT item_id, count(*) AS n FROM usable GROUP BY item_id)
-SELECT item_id, n::DOUBLE AS n_est FROM c WHERE n >= 0.01 * (SELECT count(*) FROM usable)
+SELECT item_id, n, n / (SELECT count(*) FROM usable) AS share, (SELECT count(*) FROM usable) AS total FROM c
 """
 
 __all__ = ["HOLDOUT_CTE"]

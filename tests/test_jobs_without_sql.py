@@ -105,3 +105,31 @@ def test_archive_member_lines_are_every_line(spark, folder):
             want.update((row["archive_name"], name, i, p) for i, p in enumerate(pieces, start=1))
     got = {tuple(r) for r in archives.archive_member_lines(spark, d).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.1", "odd"])
+def test_approx_dataset_counts_within_two_percent(spark, folder):
+    from oracle import duck
+    d = data_dir(folder)
+    exact = duck(d).sql(approx.EXACT_DATASET_COUNTS_SQL).df().iloc[0]
+    got = approx.approx_dataset_counts(spark, d).first()
+    for name in ("users_est", "items_est", "genres_est", "cells_est"):
+        want = float(exact[name])
+        if want < 1000:
+            assert got[name] == want
+        else:
+            assert abs(got[name] - want) <= 0.02 * want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.1", "odd"])
+def test_approx_top_items_bounds(spark, folder):
+    from oracle import duck
+    d = data_dir(folder)
+    exact = duck(d).sql(approx.EXACT_ITEM_COUNTS_SQL).df()
+    total = int(exact.total.iloc[0])
+    got = {r.item_id: r.n_est for r in approx.approx_top_items(spark, d).collect()}
+    heavy = set(exact.loc[exact.share >= 0.01, "item_id"])
+    light = set(exact.loc[exact.share < 0.005, "item_id"])
+    assert heavy <= set(got) and not (light & set(got))
+    counts = dict(zip(exact.item_id, exact.n))
+    assert all(abs(n - counts[i]) <= 0.001 * total for i, n in got.items())
