@@ -29,10 +29,14 @@ def _folder(spark: SparkSession, name: str, data_dir: str) -> str:
 
 def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating lines parsed as they arrive, parsed rows and quarantined lines
-    appended to one file sink partitioned by ``outcome``.  A line re-delivered
-    under the same ``(file_name, line_no)`` is dropped by streaming state."""
+    appended to one file sink partitioned by ``outcome``.
+
+    The job keeps no state: ``(file_name, line_no)`` identifies a line, the
+    source's log reads every landed file once, and the sink's commit log
+    makes each micro-batch's output appear exactly once across restarts.
+    """
     out = _folder(spark, "stream_ingest_rating_lines", data_dir)
-    lines = table_stream(spark, data_dir, "rating_lines").dropDuplicates(["file_name", "line_no"])
+    lines = table_stream(spark, data_dir, "rating_lines")
     parsed = rl.parse_lines(lines, "file_name", "line_no").withColumn(
         "outcome", F.when(F.col("reason").isNull(), "parsed").otherwise("quarantined"))
     writer = parsed.writeStream.format("parquet").partitionBy("outcome").option("path", out + "/sink")
@@ -148,11 +152,12 @@ def stream_daily_rating_volume(spark: SparkSession, data_dir: str,
 
 def stream_score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating lines scored as they arrive against the final model, which is
-    loaded once from its saved tables and joined to each micro-batch."""
+    loaded once from its saved tables and joined to each micro-batch (a
+    stream-static join; no state is kept)."""
     data = RatingData(spark, data_dir)
     model = AdditiveModel.load(spark, data.saved_final_model())
     out = _folder(spark, "stream_score_ratings", data_dir)
-    lines = table_stream(spark, data_dir, "rating_lines").dropDuplicates(["file_name", "line_no"])
+    lines = table_stream(spark, data_dir, "rating_lines")
     parsed = rl.parsed_rows(rl.parse_lines(lines, "file_name", "line_no"), "file_name", "line_no")
     scored = score_batch(model, parsed, data.titles())
     writer = scored.writeStream.format("parquet").option("path", out + "/sink")
