@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from halfstar.functions.columns import draw_hash
 
@@ -35,14 +36,105 @@ _BUCKET = "_draw_bucket"
 def exact_quantiles(df: DataFrame, column: str, probs=QUARTILES) -> list[float | None]:
     """Exact quantiles of ``column``, interpolating linearly between order statistics.
 
-    Spark's ``percentile`` keeps one counter per distinct value; the
-    stratifiers used here (star values, film ids) have a bounded number of
-    distinct values.
+    Integral columns (ids) go through ``order_statistics``, which never holds
+    all distinct values in one place.  Other columns use Spark's
+    ``percentile``, which keeps one counter per distinct value: right for
+    low-cardinality measures such as star values.
     """
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        n = df.where(F.col(column).isNotNull()).count()
+        if n == 0:
+            return [None] * len(probs)
+        wanted = {}
+        for p in probs:
+            h = (n - 1) * p
+            lo = int(h)
+            wanted[lo + 1] = None
+            if h > lo:
+                wanted[lo + 2] = None
+        values = order_statistics(df, column, sorted(wanted))
+        out = []
+        for p in probs:
+            h = (n - 1) * p
+            lo = int(h)
+            v = float(values[lo + 1])
+            out.append(v + (h - lo) * (float(values[lo + 2]) - v) if h > lo else v)
+        return out
     row = df.agg(F.percentile(F.col(column).cast("double"), list(probs)).alias("q")).first()
     return list(row["q"]) if row["q"] is not None else [None] * len(probs)
 
 
+_ORDER_KEY = "_order_key"
+
+
+def order_statistics(df: DataFrame, column: str, ranks: list[int], *,
+                     max_bucket_rows: int = 2_000_000, step: int = 4) -> dict[int, int]:
+    """The ``r``-th smallest non-null value of an integral ``column`` for each
+    1-based ``r`` in ``ranks``.
+
+    Values are written as fixed-width hex with the sign bit flipped, so text
+    order is numeric order.  Rows are counted per hex prefix (about
+    ``sqrt(n)`` buckets), each wanted rank's bucket is located on that small
+    table and refined while it is large, and only the final buckets' rows are
+    ranked.  At most a few rows per rank reach the driver.
+    """
+    c = F.col(column).cast("long")
+    keyed = df.where(c.isNotNull()).select(
+        c.alias("_v"), F.lpad(F.hex(c.bitwiseXOR(F.lit(-(2 ** 63)))), 16, "0").alias(_ORDER_KEY))
+    n = keyed.count()
+    wanted = {r: ("", r) for r in ranks if 1 <= r <= n}
+    prefix_len = 0
+    final: dict[int, tuple[str, int]] = {}
+    first = True
+    while wanted:
+        prefix_len = min(first_prefix_length(n) if first else prefix_len + step, 16)
+        first = False
+        parents = sorted({p for p, _ in wanted.values()})
+        cond = F.lit(False)
+        for parent in parents:
+            cond = cond | F.startswith(F.col(_ORDER_KEY), F.lit(parent))
+        counts = (keyed.where(cond)
+                  .groupBy(F.substring(_ORDER_KEY, 1, len(parents[0])).alias("_parent"),
+                           F.substring(_ORDER_KEY, 1, prefix_len).alias(_BUCKET))
+                  .agg(F.count(F.lit(1)).alias("_n")))
+        upto = F.sum("_n").over(Window.partitionBy("_parent").orderBy(_BUCKET)
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        c2 = counts.withColumn("_upto", upto)
+        hit = F.lit(False)
+        for r, (parent, rank) in wanted.items():
+            hit = hit | ((F.col("_parent") == parent) & (F.col("_upto") - F.col("_n") < rank)
+                         & (F.lit(rank) <= F.col("_upto")))
+        rows = c2.where(hit).select("_parent", _BUCKET, "_n", "_upto").collect()
+        nxt = {}
+        for r, (parent, rank) in wanted.items():
+            for row in rows:
+                if row["_parent"] == parent and row["_upto"] - row["_n"] < rank <= row["_upto"]:
+                    inner = rank - (row["_upto"] - row["_n"])
+                    if row["_n"] <= max_bucket_rows or prefix_len >= 16:
+                        final[r] = (row[_BUCKET], inner)
+                    else:
+                        nxt[r] = (row[_BUCKET], inner)
+        wanted = nxt
+    if not final:
+        return {}
+    buckets = sorted({b for b, _ in final.values()})
+    cond = F.lit(False)
+    for b in buckets:
+        cond = cond | F.startswith(F.col(_ORDER_KEY), F.lit(b))
+    bucket_of = F.lit(None).cast("string")
+    for b in sorted(buckets, key=len, reverse=True):
+        bucket_of = F.when(F.startswith(F.col(_ORDER_KEY), F.lit(b)), F.lit(b)).otherwise(bucket_of)
+    w = Window.partitionBy("_b").orderBy(_ORDER_KEY)
+    pick = F.lit(False)
+    for b, inner in final.values():
+        pick = pick | ((F.col("_b") == b) & (F.col("_rn") == inner))
+    got = (keyed.where(cond).withColumn("_b", bucket_of).withColumn("_rn", F.row_number().over(w))
+           .where(pick).select("_b", "_rn", "_v").collect())
+    found = {(row["_b"], row["_rn"]): row["_v"] for row in got}
+    return {r: found[(b, inner)] for r, (b, inner) in final.items()}
+
+
 def stratum_of(y: str | Column, cuts: list[float]) -> Column:
     """Number of rising cut points ``q1..q3`` strictly below ``y``."""
     y = F.col(y).cast("double") if isinstance(y, str) else y.cast("double")

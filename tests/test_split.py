@@ -76,3 +76,16 @@ def test_repair_moves_rows_of_unseen_users_and_films(spark):
     assert got[3] == ("dev", True, False) and got[4] == ("dev", True, False)
     assert got[6] == ("val", False, False)
     assert got[1][0] == got[5][0] == "dev"
+
+
+@pytest.mark.parametrize("max_rows", [2_000_000, 3])
+def test_integral_quantiles_match_numpy(spark, max_rows):
+    rng = np.random.default_rng(7)
+    values = [int(v) for v in rng.integers(-10**12, 10**12, 2001)] + [5, 5, 5, -(2 ** 63) + 1, 2 ** 63 - 1]
+    df = spark.createDataFrame([(v,) for v in values], "item_id long")
+    ranks = [1, 2, 700, 1003, len(values)]
+    got = split.order_statistics(df, "item_id", ranks, max_bucket_rows=max_rows)
+    ordered = sorted(values)
+    assert got == {r: ordered[r - 1] for r in ranks}
+    q = split.exact_quantiles(df, "item_id")
+    assert q == pytest.approx(list(np.quantile(np.array(values, dtype=float), [0, 0.25, 0.5, 0.75])))
