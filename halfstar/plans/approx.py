@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import is_half_star
 from halfstar.operators.sketches import approx_quantiles, distinct_estimate, heavy_hitters, null_safe_key
 from halfstar.plans.data import RatingData
-from halfstar.plans.sql_parts import HOLDOUT_CTE, USABLE_CTE
+from halfstar.plans.sql_parts import USABLE_CTE
 
 
 def approx_dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,5 +49,3 @@ EXACT_ITEM_COUNTS_SQL = "WITH " + USABLE_CTE + """,
 c AS (SELECT item_id, count(*) AS n FROM usable GROUP BY item_id)
 SELECT item_id, n, n / (SELECT count(*) FROM usable) AS share, (SELECT count(*) FROM usable) AS total FROM c
 """
-
-__all__ = ["HOLDOUT_CTE"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from halfstar import session
 from halfstar.plans.data import RatingData
-from halfstar.plans.sql_parts import FINAL_CTE, HOLDOUT_CTE, USABLE_CTE, model_cte
+from halfstar.plans.sql_parts import HOLDOUT_CTE, USABLE_CTE, model_cte
 from halfstar.sources import rating_lines as rl
 from halfstar.sources import tables
 
@@ -212,5 +212,3 @@ LEFT JOIN fm_item i ON x.item_id = i.item_id
 LEFT JOIN fm_user u ON x.user_id = u.user_id
 LEFT JOIN fm_cell c ON x.user_id = c.user_id AND t.genres IS NOT DISTINCT FROM c.genres
 """
-
-__all__ = ["FINAL_CTE"]

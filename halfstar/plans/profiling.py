@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar import session
-from halfstar.functions.columns import epoch_seconds, release_year as release_year_of, utc_day
+from halfstar.functions.columns import release_year as release_year_of, utc_day
 from halfstar.operators import cleaning
 from halfstar.operators.profile import genres_state, numeric_profile, text_profile
 from halfstar.plans.data import RatingData

@@ -45,7 +45,8 @@ def test_draw_ignores_partitioning_and_order(spark):
     a, _ = split.draw_stratified(df, stratum="stratum", key="rating_id", percent=10, seed=1)
     b, _ = split.draw_stratified(df.repartition(13).orderBy(F.rand(5)), stratum="stratum",
                                  key="rating_id", percent=10, seed=1)
-    ids = lambda d: {r.rating_id for r in d.where("candidate").collect()}
+    def ids(d):
+        return {r.rating_id for r in d.where("candidate").collect()}
     assert ids(a) == ids(b)
 
 
