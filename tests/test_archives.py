@@ -20,6 +20,8 @@ def make_zip(members: dict[str, bytes]) -> bytes:
 
 @pytest.fixture(scope="module")
 def scan(spark):
+    # Made-up archives for the test: an invalid UTF-8 byte, a Windows-1252 title,
+    # a missing member and a deliberately truncated copy.
     good = make_zip({
         "drop/ratings.dat": b"1::10::4::1700000000\r\n2::11::bad::1\n\xff3::12::5::1700000000\n\n",
         # the title bytes are Windows-1252, not UTF-8

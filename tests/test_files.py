@@ -9,6 +9,7 @@ from halfstar.sources.split_files import SPLIT_FILE_SCHEMA, load_splits, save_sp
 
 
 def test_ratings_dat(spark, scratch):
+    # made-up lines for the test, two of them deliberately bad
     with open(f"{scratch}/ratings.dat", "wb") as fh:
         fh.write(b"1::10::4.5::1700000000\r\n2::11::5::1700000001\nbad line\n3::12::10::1\n")
     parsed, quarantined = read_ratings_dat(spark, f"{scratch}/ratings.dat")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.plans.ingest import merge_history
 from halfstar.sources import rating_lines as rl
 
+# Made-up lines for the test, many deliberately malformed.
 CASES = [
     ("1::2::4::1700000000", None, 4.0),
     ("1::2::4.0::1700000000\r", None, 4.0),
