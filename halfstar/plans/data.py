@@ -114,7 +114,8 @@ class RatingData:
         written, so every later job loads them instead of refitting."""
         folder = f"{session.work_root(self.spark)}/{name}/{session.table_key(name, *self._inputs)}"
         if not session.is_complete(self.spark, folder):
-            fit_statistics(train().select("user_id", "item_id", "genres", "rating")).save(folder)
+            rows = train().select("user_id", "item_id", "genres", "rating")
+            fit_statistics(rows, checkpoint=False).save(folder)
         return EffectStatistics.load(self.spark, folder)
 
     @cached_property
