@@ -123,12 +123,14 @@ def test_null_genres_is_a_cell_apart_from_text_na(spark):
 
 
 def test_predictions_are_not_clipped(spark):
-    train = spark.createDataFrame([(1, 10, 5.0, "A"), (1, 10, 5.0, "A"), (2, 11, 0.5, "A")], SCHEMA)
+    # mu = 19/6, b_item(10) = 11/6, b_user(1) = 1: the prediction for (1, 10) is 6
+    train = spark.createDataFrame([(1, 20, 5.0, "A"), (2, 20, 3.0, "A"), (2, 10, 5.0, "A"),
+                                   (3, 10, 5.0, "A"), (4, 30, 0.5, "A"), (4, 31, 0.5, "A")], SCHEMA)
     model = fit_statistics(train).model(0, 0)
     row = model.transform(spark.createDataFrame([(1, 10, 5.0, "A")], SCHEMA)).first()
-    assert row.prediction == pytest.approx(5.0)
-    high = model.transform(spark.createDataFrame([(1, 10, None, "A")], SCHEMA)).first()
-    assert high.residual is None
+    assert row.prediction == pytest.approx(6.0) and row.residual == pytest.approx(-1.0)
+    unrated = model.transform(spark.createDataFrame([(1, 10, None, "A")], SCHEMA)).first()
+    assert unrated.residual is None
 
 
 def test_rmse_is_null_when_any_prediction_is_null(spark):
