@@ -174,13 +174,15 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The additive model (shrinkage 5 and 5) kept equal to a fresh fit on
     every usable rating received so far.
 
-    The state is the received ratings collapsed to
-    ``(user_id, genres, item_id) -> (n, rating_sum)``; each micro-batch merges
-    into it, refits from it and publishes a complete model version, so a
-    reader always sees one consistent model.
+    Each micro-batch appends its ratings collapsed to
+    ``(user_id, genres, item_id) -> (n, rating_sum)`` as a delta; the refit
+    sums the deltas and publishes a complete model version, so a reader
+    always sees one consistent model.  A new rating moves the global mean and
+    its film's mean, which moves every cell holding that film, so an exact
+    refresh reads all collapsed counts; it never rewrites them.
     """
     out = _folder(spark, "stream_model_refresh", data_dir)
-    counts = Snapshots(spark, out + "/counts", COUNTS_SCHEMA)
+    deltas = Snapshots(spark, out + "/counts", COUNTS_SCHEMA)
     models = Snapshots(spark, out + "/models", ENTRY_SCHEMA)
     titles = tables.titles(spark, data_dir).select("item_id", "genres")
 
@@ -188,14 +190,12 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         new = (batch.join(titles, "item_id", "left")
                .groupBy("user_id", "genres", "item_id")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")))
-        merged = (counts.read_or_empty(before=batch_id).unionByName(new)
-                  .groupBy("user_id", "genres", "item_id")
+        deltas.write(new, batch_id)
+        counts = (deltas.read_all().groupBy("user_id", "genres", "item_id")
                   .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum")))
-        counts.write(merged, batch_id)
-        state = counts.read(before=batch_id + 1)
-        if state.limit(1).count() == 0:
+        if counts.limit(1).count() == 0:
             return
-        model = fit_statistics_from_counts(state).model(FINAL_LAM_USER, FINAL_LAM_UG)
+        model = fit_statistics_from_counts(counts).model(FINAL_LAM_USER, FINAL_LAM_UG)
         models.write(model.entries(), batch_id)
 
     run_until_caught_up(_usable_events(spark, data_dir).writeStream.foreachBatch(refresh),
