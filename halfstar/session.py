@@ -110,34 +110,37 @@ _COMPLETED: dict[str, str] = {}
 
 
 def completed_path(spark: SparkSession, folder: str) -> str | None:
-    """The data folder named by a ``_done-*`` marker of ``folder``, or None.
+    """The data folder named by a ``_done-<attempt>`` marker of ``folder``, or None.
 
-    Every write goes to a new attempt folder and its marker is written last,
-    so a marker only ever names fully committed data; a stopped attempt leaves
-    an unmarked folder that readers never see.  Nothing is overwritten.
+    Every write goes to a new attempt folder and its marker, named after the
+    attempt, is written last, so a marker only ever names fully committed
+    data; a stopped attempt leaves an unmarked folder that readers never see.
+    Markers are found from the file listing alone, without running a job.
     """
     if folder in _COMPLETED:
         return _COMPLETED[folder]
     try:
-        rows = (spark.read.schema(_MARKER_SCHEMA).parquet(folder + "/_done-*")
-                .select("key").orderBy("key").limit(1).collect())
+        files = spark.read.schema(_MARKER_SCHEMA).parquet(folder.rstrip("/") + "/_done-*").inputFiles()
     except AnalysisException:
         return None
-    if not rows:
+    names = sorted({f.rstrip("/").split("/")[-2] for f in files if "/_done-" in f})
+    if not names:
         return None
-    _COMPLETED[folder] = rows[0][0]
-    return rows[0][0]
+    data = folder.rstrip("/") + "/" + names[0][len("_done-"):]
+    _COMPLETED[folder] = data
+    return data
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     return completed_path(spark, folder) is not None
 
 
-def mark_complete(spark: SparkSession, folder: str, note: str = "", data: str | None = None) -> None:
-    """Write a new ``_done-<id>`` marker naming ``data`` (default ``folder``),
-    after every data file is committed."""
-    literal_rows(spark, [(data or folder, note)], _MARKER_SCHEMA).coalesce(1) \
-        .write.mode("errorifexists").parquet(f"{folder}/_done-{attempt_id()}")
+def mark_complete(spark: SparkSession, folder: str, note: str, data: str) -> None:
+    """Write the marker of attempt folder ``data`` (a direct child of
+    ``folder``), after every data file is committed."""
+    attempt = data.rstrip("/").split("/")[-1]
+    literal_rows(spark, [(data, note)], _MARKER_SCHEMA).coalesce(1) \
+        .write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/_done-{attempt}")
 
 
 def write_table(df: DataFrame, folder: str, *, partition_by: Iterable[str] = (),
