@@ -195,7 +195,7 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                   .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum")))
         if counts.limit(1).count() == 0:
             return
-        model = fit_statistics_from_counts(counts).model(FINAL_LAM_USER, FINAL_LAM_UG)
+        model = fit_statistics_from_counts(counts, checkpoint=False).model(FINAL_LAM_USER, FINAL_LAM_UG)
         models.write(model.entries(), batch_id)
 
     run_until_caught_up(_usable_events(spark, data_dir).writeStream.foreachBatch(refresh),
