@@ -66,7 +66,10 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext
+            root = None
     if not root:
         raise RuntimeError(
             "halfstar needs a shared folder: set spark.checkpoint.dir "
