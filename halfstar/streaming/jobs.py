@@ -148,6 +148,15 @@ def stream_daily_rating_volume(spark: SparkSession, data_dir: str,
     return totals.select("day", "n", (F.col("rating_sum") / F.col("n")).alias("mean_rating"))
 
 
+def stream_too_late_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable events the daily-volume stream set aside because they
+    arrived more than 30 days after they were made (by their own clock);
+    runs that stream first, which resumes from its checkpoint."""
+    stream_daily_rating_volume(spark, data_dir)
+    out = _folder(spark, "stream_daily_rating_volume", data_dir)
+    return Snapshots(spark, out + "/too_late", TOO_LATE_SCHEMA).read_all()
+
+
 # -- scoring against a fixed model -------------------------------------------------------
 
 def stream_score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,6 +232,11 @@ SELECT CAST(rated_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n, avg(rati
 FROM usable WHERE received_at <= rated_at + INTERVAL 30 DAY GROUP BY 1
 """
 
+STREAM_TOO_LATE_RATINGS_SQL = "WITH " + USABLE_CTE + """
+SELECT rating_id, user_id, item_id, rating, rated_at, received_at
+FROM usable WHERE received_at > rated_at + INTERVAL 30 DAY
+"""
+
 STREAM_MODEL_REFRESH_SQL = "WITH " + USABLE_CTE + model_cte("fm", "rated", 5, 5) + """
 SELECT 'mean' AS effect, NULL::BIGINT AS item_id, NULL::BIGINT AS user_id, NULL::VARCHAR AS genres,
        mu AS value, n FROM fm_mu
