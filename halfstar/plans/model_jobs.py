@@ -537,3 +537,64 @@ def user_taste_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataF
     data = RatingData(spark, data_dir)
     rows = data.dev().select("user_id", "item_id", "genres", "rating")
     return cluster_users(rows, data.dev_stats, k=k)
+
+
+def model_drift(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` model entries that moved most between the released model
+    (fitted on dev, shrinkage 5 and 5, as saved) and the live model kept
+    current by the refresh stream over every usable rating received.
+
+    Entries are matched on ``(effect, item_id, user_id, genres)`` with null
+    keys equal; an entry missing on one side counts as 0 there.  Changes equal
+    to 9 decimals tie and go by the keys.
+    """
+    from halfstar.streaming.jobs import stream_model_refresh
+    data = RatingData(spark, data_dir)
+    released = AdditiveModel.load(spark, data.saved_final_model()).entries() \
+        .select("effect", "item_id", "user_id", "genres", F.col("value").alias("released"))
+    live = stream_model_refresh(spark, data_dir).select(
+        F.col("effect").alias("_e"), F.col("item_id").alias("_i"), F.col("user_id").alias("_u"),
+        F.col("genres").alias("_g"), F.col("value").alias("live"))
+    cond = ((F.col("effect") == F.col("_e")) & F.col("item_id").eqNullSafe(F.col("_i"))
+            & F.col("user_id").eqNullSafe(F.col("_u")) & F.col("genres").eqNullSafe(F.col("_g")))
+    joined = released.join(live, cond, "full").select(
+        F.coalesce("effect", "_e").alias("effect"), F.coalesce("item_id", "_i").alias("item_id"),
+        F.coalesce("user_id", "_u").alias("user_id"),
+        F.when(F.col("effect").isNotNull(), F.col("genres")).otherwise(F.col("_g")).alias("genres"),
+        "released", "live",
+        (F.coalesce("live", F.lit(0.0)) - F.coalesce("released", F.lit(0.0))).alias("change"))
+    order = [F.round(F.abs("change"), 9).desc(), F.col("effect").asc(), F.col("item_id").asc_nulls_first(),
+             F.col("user_id").asc_nulls_first(), F.col("genres").asc_nulls_first()]
+    top = joined.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "effect", "item_id", "user_id", "genres", "released", "live", "change")
+
+
+def _entries_sql(prefix: str, value: str) -> str:
+    return f"""
+  SELECT 'mean' AS effect, NULL::BIGINT AS item_id, NULL::BIGINT AS user_id, NULL::VARCHAR AS genres,
+         mu AS {value} FROM {prefix}_mu
+  UNION ALL SELECT 'item', item_id, NULL, NULL, b_item FROM {prefix}_item
+  UNION ALL SELECT 'user', NULL, user_id, NULL, b_user FROM {prefix}_user
+  UNION ALL SELECT 'user_genre', NULL, user_id, genres, b_ug FROM {prefix}_cell"""
+
+
+MODEL_DRIFT_SQL = "WITH " + HOLDOUT_CTE + model_cte("rel", "dev", 5, 5) + model_cte("liv", "rated", 5, 5) + f""",
+released AS ({_entries_sql("rel", "released")}),
+live AS ({_entries_sql("liv", "live")}),
+joined AS (
+  SELECT coalesce(r.effect, l.effect) AS effect, coalesce(r.item_id, l.item_id) AS item_id,
+         coalesce(r.user_id, l.user_id) AS user_id,
+         CASE WHEN r.effect IS NOT NULL THEN r.genres ELSE l.genres END AS genres,
+         r.released, l.live, coalesce(l.live, 0.0) - coalesce(r.released, 0.0) AS change
+  FROM released r FULL OUTER JOIN live l
+    ON r.effect = l.effect AND r.item_id IS NOT DISTINCT FROM l.item_id
+   AND r.user_id IS NOT DISTINCT FROM l.user_id AND r.genres IS NOT DISTINCT FROM l.genres
+)
+SELECT row_number() OVER (ORDER BY round(abs(change), 9) DESC, effect, item_id NULLS FIRST,
+                          user_id NULLS FIRST, genres NULLS FIRST) AS rank,
+       effect, item_id, user_id, genres, released, live, change
+FROM joined
+ORDER BY round(abs(change), 9) DESC, effect, item_id NULLS FIRST, user_id NULLS FIRST, genres NULLS FIRST
+LIMIT 20
+"""

@@ -9,7 +9,7 @@ def test_every_job_is_listed():
     for expected in ("build_holdout_splits", "evaluate_stages", "ingest_rating_archives",
                      "stream_model_refresh", "approx_top_items", "resume_from_saved_splits"):
         assert expected in names
-    assert len(names) >= 70
+    assert len(names) >= 71
 
 
 def test_run_writes_the_result(spark, scratch):
