@@ -83,3 +83,16 @@ def test_line_ingest_resumes(spark, scratch):
     assert compare(got, want[got.columns], ["file_name", "line_no"]) == []
     assert not got.duplicated(["file_name", "line_no"]).any()
     assert os.path.isdir(scratch)
+
+
+def test_scoring_stream_resumes_and_matches_batch(spark, landing):
+    from halfstar.plans.ingest import score_rating_batch
+    src, dst = landing
+    shutil.copy(f"{src}/ratings.parquet", f"{dst}/ratings.parquet")
+    land(src, dst, "rating_lines", 2, 0)
+    jobs.stream_score_ratings(spark, dst).count()
+    land(src, dst, "rating_lines", 2, 1)
+    got = jobs.stream_score_ratings(spark, dst).toPandas()
+    want = score_rating_batch(spark, src).toPandas()
+    assert compare(got, want[got.columns], ["file_name", "line_no"], 1e-9) == []
+    assert not got.duplicated(["file_name", "line_no"]).any()
