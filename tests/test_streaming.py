@@ -96,3 +96,18 @@ def test_scoring_stream_resumes_and_matches_batch(spark, landing):
     want = score_rating_batch(spark, src).toPandas()
     assert compare(got, want[got.columns], ["file_name", "line_no"], 1e-9) == []
     assert not got.duplicated(["file_name", "line_no"]).any()
+
+
+def test_dedupe_quarantine_once_per_event(spark, landing):
+    from halfstar.operators.cleaning import quarantined_ratings
+    src, dst = landing
+    land(src, dst, "ratings", 2, 0)
+    jobs.stream_dedupe_ratings(spark, dst).count()
+    land(src, dst, "ratings", 2, 1)
+    jobs.stream_dedupe_ratings(spark, dst).count()
+    sink = spark.read.parquet(jobs._folder(spark, "stream_dedupe_ratings", dst) + "/sink")
+    got = sink.where("outcome = 'quarantined'").select(
+        "rating_id", "user_id", "item_id", "rating", "rated_at", "reason").toPandas()
+    want = quarantined_ratings(tables.ratings(spark, src)).toPandas()
+    assert compare(got, want[got.columns], ["rating_id"]) == []
+    assert got.rating_id.is_unique
