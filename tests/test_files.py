@@ -40,3 +40,12 @@ def test_saved_splits_round_trip(spark, scratch, fmt):
     save_splits(df, scratch + "/saved", fmt)
     back = sorted(load_splits(spark, scratch + "/saved", fmt).collect())
     assert back == sorted(df.collect())
+
+
+def test_resume_reads_saved_files_without_redrawing(spark):
+    from conftest import data_dir
+    from halfstar.plans.files import resume_from_saved_splits
+    first = resume_from_saved_splits(spark, data_dir("sf0.001"))
+    second = resume_from_saved_splits(spark, data_dir("sf0.001"))
+    assert sorted(first.inputFiles()) == sorted(second.inputFiles())
+    assert first.count() == second.count() > 0
