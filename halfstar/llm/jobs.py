@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.byte_pairs import ByteBpe
 from halfstar.llm.common import corpus_table
 from halfstar.llm.line_runs import count_in_batches
 from halfstar.llm.phrase_index import contamination
@@ -29,3 +30,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination(docs, corpus_table(spark, data_dir, "benchmark")) \
         .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                 F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Encode every document with a byte-pair vocabulary and decode it again."""
+    bpe = ByteBpe(spark, rank_file)
+    docs = corpus_table(spark, data_dir, "documents")
+    return docs.select("doc_id", bpe.encode(F.col("text"))["ids"].alias("ids")) \
+        .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
