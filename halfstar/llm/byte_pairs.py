@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.common import groups, send_code
+
 # White space of the split pattern: the code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
@@ -38,8 +40,6 @@ FIRST = 8  # added to the class of a text's first character
 # States: what the piece that holds the previous character may go on with.
 ENDED, IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACE, AFTER_BLANK, ONE_LEFT, TWO_LEFT = range(8)
 
-# Texts are scanned in groups of about so many characters, to bound memory.
-GROUP_CHARS = 2_000_000
 BLOCK = 256
 CACHED_PIECES = 500_000
 
@@ -239,6 +239,7 @@ class ByteBpe:
     """
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None):
+        send_code(spark)
         path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
         with open(path, "rb") as source:
             self._ranks = spark.sparkContext.broadcast(source.read())
@@ -284,19 +285,6 @@ class ByteBpe:
         return decoded(ids)
 
 
-def groups(texts: list[str]):
-    """``texts`` in order, in lists of about ``GROUP_CHARS`` characters."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= GROUP_CHARS:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 _VOCABULARIES: dict[int, Vocabulary] = {}
 
 

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import os
 import string
+import tempfile
+import zipfile
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import halfstar
 from halfstar.session import fresh_folder
 
 
+# Python steps work through a batch in groups of about so many characters.
+GROUP_CHARS = 2_000_000
+
+
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of the corpus stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -25,6 +34,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+_SENT: set[str] = set()
+
+
+def send_code(spark: SparkSession) -> None:
+    """Give the executors' Python workers this package, once per application,
+    so that Python steps also run where it is not installed."""
+    context = spark.sparkContext
+    if context.applicationId in _SENT:
+        return
+    root = os.path.dirname(os.path.abspath(halfstar.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="halfstar-code-"), "halfstar-code.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.join("halfstar", os.path.relpath(path, root)))
+    context.addPyFile(archive)
+    _SENT.add(context.applicationId)
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character left alone."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)) \
@@ -35,3 +65,16 @@ def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the
     body (which may hold further lambdas) refers to it."""
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def groups(texts: list[str]) -> Iterator[list[str]]:
+    """``texts`` in order, in lists of about ``GROUP_CHARS`` characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= GROUP_CHARS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group

@@ -6,13 +6,15 @@ counts and digests instead of whole texts; the operators return the texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.byte_pairs import ByteBpe
 from halfstar.llm.common import corpus_table
+from halfstar.llm.cross_parsing import LanguageModel
 from halfstar.llm.line_runs import count_in_batches
 from halfstar.llm.phrase_index import contamination
+from halfstar.llm.word_vectors import QualityModel
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +42,31 @@ def encoded_documents(spark: SparkSession, data_dir: str, rank_file: str | None
         .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                 F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                 F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from the checksum of its id written as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the language of every document; one fold of four is not learned from."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = LanguageModel(docs.where(_fold(4) != 2))
+    return docs.select("doc_id", (_fold(4) == 2).alias("held_out"), model.identify(F.col("text")).alias("found")) \
+        .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality model of the labelled documents, one fold of five kept aside."""
+    labels = corpus_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return QualityModel(docs.join(labels.where(_fold(5) != 0), "doc_id"))
+
+
+def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Score every document's quality; one fold of five is not learned from."""
+    model = quality_model(spark, data_dir)
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return docs.select("doc_id", (_fold(5) == 0).alias("held_out"), model.score(F.col("text")).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
