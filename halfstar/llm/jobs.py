@@ -14,6 +14,7 @@ from halfstar.llm.common import corpus_table
 from halfstar.llm.cross_parsing import LanguageModel
 from halfstar.llm.line_runs import count_in_batches
 from halfstar.llm.phrase_index import contamination
+from halfstar.llm.shingle_join import near_duplicates
 from halfstar.llm.word_vectors import QualityModel
 
 
@@ -70,3 +71,10 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return docs.select("doc_id", (_fold(5) == 0).alias("held_out"), model.score(F.col("text")).alias("score")) \
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose five-word shingles agree to 80% or more, and count
+    each document's links."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates(docs).withColumnRenamed("id", "doc_id")
