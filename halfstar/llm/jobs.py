@@ -14,6 +14,7 @@ from halfstar.llm.common import corpus_table
 from halfstar.llm.cross_parsing import LanguageModel
 from halfstar.llm.line_runs import count_in_batches
 from halfstar.llm.phrase_index import contamination
+from halfstar.llm.projections import near_vectors
 from halfstar.llm.shingle_join import near_duplicates
 from halfstar.llm.word_vectors import QualityModel
 
@@ -78,3 +79,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     each document's links."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates(docs).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings of equal label whose cosine is 0.98 or more; the first of
+    each group is kept."""
+    return near_vectors(corpus_table(spark, data_dir, "embeddings")) \
+        .select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                (F.col("id") == F.col("component")).alias("kept"))
