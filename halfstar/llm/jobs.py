@@ -15,6 +15,7 @@ from halfstar.llm.cross_parsing import LanguageModel
 from halfstar.llm.line_runs import count_in_batches
 from halfstar.llm.phrase_index import contamination
 from halfstar.llm.projections import near_vectors
+from halfstar.llm.repeated_spans import without_repeats
 from halfstar.llm.shingle_join import near_duplicates
 from halfstar.llm.word_vectors import QualityModel
 
@@ -87,3 +88,10 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_vectors(corpus_table(spark, data_dir, "embeddings")) \
         .select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
                 (F.col("id") == F.col("component")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every string of 400 bytes that occurs twice or more in the corpus."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeats(docs) \
+        .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

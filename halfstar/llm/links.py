@@ -60,8 +60,9 @@ def _connected(linked: np.ndarray) -> np.ndarray:
         first = nearest
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Batches cut at tile borders (rows come sorted by ``keys``), with the borders."""
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Batches cut where ``keys`` change (rows come sorted by them), with the borders
+    of the groups."""
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -95,7 +96,7 @@ def links_within(members: DataFrame, similar: Callable[[list[bytes]], np.ndarray
     keys = ["group", "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, borders in _whole_tiles(batches, keys):
+        for table, borders in whole_groups(batches, keys):
             ids, copies, block = (table[c].to_numpy() for c in ("id", "copies", "block"))
             low, high, content = table["low"].to_numpy(), table["high"].to_numpy(), table["content"].to_pylist()
             found = []
