@@ -17,8 +17,13 @@ from halfstar.llm.phrase_index import contamination
 from halfstar.llm.projections import near_vectors
 from halfstar.llm.repeated_spans import without_repeats
 from halfstar.llm.shingle_join import near_duplicates
+from halfstar.llm.site_style import main_text
+from halfstar.llm.url_verdicts import url_verdicts
 from halfstar.llm.word_vectors import QualityModel
 
+# Rules on where pages may come from: host (with subdomains) and start of path.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop lines of 40 characters or more that five documents or more share,
@@ -60,17 +65,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """The quality model of the labelled documents, one fold of five kept aside."""
-    labels = corpus_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return QualityModel(docs.join(labels.where(_fold(5) != 0), "doc_id"))
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    return QualityModel(docs.select("doc_id", "text").join(labels.where(_fold(5) != 0), "doc_id"))
 
 
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Score every document's quality; one fold of five is not learned from."""
-    model = quality_model(spark, data_dir)
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality_model(docs, corpus_table(spark, data_dir, "labels"))
     return docs.select("doc_id", (_fold(5) == 0).alias("held_out"), model.score(F.col("text")).alias("score")) \
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -95,3 +99,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return without_repeats(docs) \
         .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_verdicts(corpus_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES) \
+        .select("row.page_id", "host", "path", "rule", "verdict", "blocked_share")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return main_text(corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")) \
+        .select("row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars"))
