@@ -6,12 +6,12 @@ the smallest shingles under 64 hash functions; two sets share a token with a
 probability equal to their Jaccard similarity.
 
 The join splits the classes recursively: each node of a tree picks two of the 64
-positions, by its own path, and its classes move on to the children named by
-their tokens there.  Pairs of similar sets are likely to stay together on some
-path, others soon part.  Buckets that have become small are compared by brute
-force, larger ones split again, and several trees (``runs``) lift the recall of
-pairs at the threshold above 99.9%.  What has stayed together down to the last
-level counts as one group of candidates.
+positions (further down one), by its own path, and its classes move on to the
+children named by their tokens there.  Pairs of similar sets are likely to stay
+together on some path, others soon part.  Buckets that have become small are
+compared by brute force, larger ones split again, and several trees (``runs``)
+lift the recall of pairs at the threshold above 99%.  What has stayed together
+down to the last level counts as one group of candidates.
 
 Candidates are then compared exactly, on all their shingles, group by group.
 """
@@ -27,8 +27,7 @@ from halfstar.llm.common import groups, send_code, stored
 from halfstar.llm.links import components, links_within
 
 TOKENS = 64
-BRANCHES = 2
-FIRST_LEVELS, LEVELS = 2, 5
+FIRST_LEVELS, LEVELS = 2, 4
 SMALL = 128
 _HASH_BITS = 44  # of a shingle; the other 20 bits of a sort key number the text
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -109,14 +108,14 @@ def _signatures(text: Column, width: int) -> Column:
     return signed(text)
 
 
-def _children(path: Column, tokens: Column) -> Column:
-    """The paths that a set follows from ``path``: two positions picked by the
-    path alone, each with the set's token there."""
+def _children(path: Column, tokens: Column, branches: int) -> Column:
+    """The paths that a set follows from ``path``: positions picked by the path
+    alone, each with the set's token there."""
     def child(branch: int) -> Column:
         position = F.pmod(F.xxhash64(path, F.lit(branch)), F.lit(TOKENS)).cast("int")
         return F.xxhash64(path, position, F.get(tokens, position))
 
-    return F.array(*[child(b) for b in range(BRANCHES)])
+    return F.array(*[child(b) for b in range(branches)])
 
 
 def _candidates(classes: DataFrame, runs: int, threshold: float) -> DataFrame:
@@ -130,7 +129,7 @@ def _candidates(classes: DataFrame, runs: int, threshold: float) -> DataFrame:
 
     paths = classes.select("id", "tokens", F.explode(F.array(*[F.lit(r).cast("long") for r in range(runs)])).alias("path"))
     for _ in range(FIRST_LEVELS):
-        paths = paths.select("id", "tokens", F.explode(_children(F.col("path"), F.col("tokens"))).alias("path"))
+        paths = paths.select("id", "tokens", F.explode(_children(F.col("path"), F.col("tokens"), 2)).alias("path"))
     edges = None
     for level in range(FIRST_LEVELS, LEVELS + 1):
         sizes = paths.groupBy("path").agg(F.count("*").alias("rows"), F.min("id").alias("least")).where(F.col("rows") > 1)
@@ -147,7 +146,7 @@ def _candidates(classes: DataFrame, runs: int, threshold: float) -> DataFrame:
         if level == LEVELS:
             edges = edges.unionByName(large.select(F.col("id").alias("a"), F.col("least").alias("b")))
         else:
-            paths = large.select("id", "tokens", F.explode(_children(F.col("path"), F.col("tokens"))).alias("path"))
+            paths = large.select("id", "tokens", F.explode(_children(F.col("path"), F.col("tokens"), 1)).alias("path"))
     return edges
 
 

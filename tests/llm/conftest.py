@@ -1,0 +1,25 @@
+"""Rows that every corpus operator must cope with."""
+
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def corpus_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture()
+def odd_documents(spark):
+    """Made-up documents: null id, null and empty texts, blanks, a repeated row, a
+    very long text, and columns named like the operators' own."""
+    rows = [(None, "no id here", "a"), (1, None, "b"), (2, "", "c"), (3, " \n\t ", "d"), (4, "same row", "e"),
+            (4, "same row", "e"), (5, "word " * 40_000, "f"), (6, "x" * 120_000, None)]
+    return spark.createDataFrame(rows, "doc_id long, text string, id string").selectExpr(
+        "*", "doc_id AS doc", "text AS body", "1 AS pos", "'k' AS term")
+
+
+@pytest.fixture()
+def no_documents(odd_documents):
+    return odd_documents.where("doc_id = -1")
