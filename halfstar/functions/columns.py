@@ -53,11 +53,6 @@ def rmse(actual: str | Column, predicted: str | Column) -> Column:
     return F.when(F.count(F.lit(1)) == F.count(err), F.sqrt(F.avg(err * err)))
 
 
-def sum_squares(actual: str | Column, predicted: str | Column) -> Column:
-    err = col(actual) - col(predicted)
-    return F.sum(err * err)
-
-
 def epoch_seconds(ts: str | Column) -> Column:
     """Seconds since 1970-01-01 UTC as a double, the fraction kept."""
     return F.unix_micros(col(ts)) / F.lit(1_000_000.0)

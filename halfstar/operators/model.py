@@ -59,6 +59,11 @@ class EffectStatistics:
             .write.mode("errorifexists").parquet(base + "/head")
         self.items.write.mode("errorifexists").parquet(base + "/items")
         self.cells.write.mode("errorifexists").parquet(base + "/cells")
+        # Summed from the written cells, and read back by load: a join with a table
+        # on disk lets Spark split a hot user's rows, one with an aggregate doesn't.
+        cells = spark.read.schema("user_id long, genres string, n long, s double").parquet(base + "/cells")
+        cells.groupBy("user_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s")) \
+            .write.mode("errorifexists").parquet(base + "/users")
         mark_complete(spark, folder, "effect statistics", base)
 
     @classmethod
@@ -70,7 +75,7 @@ class EffectStatistics:
         head = spark.read.schema("mu double, n long").parquet(base + "/head").first()
         items = spark.read.schema("item_id long, n long, effect double").parquet(base + "/items")
         cells = spark.read.schema("user_id long, genres string, n long, s double").parquet(base + "/cells")
-        users = cells.groupBy("user_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        users = spark.read.schema("user_id long, n long, s double").parquet(base + "/users")
         return cls(head["mu"], head["n"], items, cells, users)
 
     def model(self, lam_user: float = 0.0, lam_ug: float = 0.0) -> "AdditiveModel":
@@ -257,11 +262,6 @@ class AdditiveModel:
         return cls(p["mu"], p["n"], items, users, cells, p["lam_user"], p["lam_ug"])
 
 
-def split_rmse(scored: DataFrame, by: str = "split") -> DataFrame:
-    """``by, n, rmse`` of scored rows."""
-    return scored.groupBy(by).agg(F.count(F.lit(1)).alias("n"), rmse("rating", "prediction").alias("rmse"))
-
-
 def fit_statistics_from_counts(counts: DataFrame, *, checkpoint: bool = True) -> EffectStatistics:
     """Sufficient statistics from rows collapsed to
     ``(user_id, genres, item_id, n, rating_sum)``.

@@ -35,11 +35,18 @@ def numeric_profile(df: DataFrame) -> DataFrame:
         if isinstance(f.dataType, T.TimestampType):
             return epoch_seconds(f.name)
         return F.col(f.name).cast("double")
-    pairs = _long_table(df, as_double).groupBy("column", "v").agg(F.count(F.lit(1)).alias("c"))
+
+    def exact(f: T.StructField) -> Column:  # doubles merge neighbouring ids above 2**53
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            return (F.col(f.name) + F.lit(0.0)).cast("string")
+        return (F.unix_micros(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)).cast("string")
+
+    pairs = _long_table(df, lambda f: F.struct(exact(f).alias("key"), as_double(f).alias("value"))) \
+        .groupBy("column", "v.key").agg(F.count(F.lit(1)).alias("c"), F.min("v.value").alias("v"))
     prof = pairs.groupBy("column").agg(
         F.sum("c").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("c"))), F.lit(0)).alias("n_null"),
-        F.count("v").alias("n_distinct"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("c"))), F.lit(0)).alias("n_null"),
+        F.count("key").alias("n_distinct"),
         F.min("v").alias("min_value"), F.max("v").alias("max_value"))
     types = literal_rows(
         df.sparkSession, [(f.name, sql_type(f.dataType), i) for i, f in enumerate(df.schema.fields)],

@@ -71,17 +71,14 @@ def approx_quantiles(df: DataFrame, column: str, percents: list[int],
 
 def heavy_hitters(df: DataFrame, column: str, share: float, *,
                   tracked: int = TOP_K_TRACKED) -> DataFrame:
-    """Values holding at least ``share`` of the rows, with estimated counts.
+    """Values holding at least ``share`` of the rows, with their counts.
 
-    The sketch keeps the ``ceil(2 / share)`` most frequent values.  Its
-    estimate never falls below a value's true count, so every value at the
-    share is reported; its error is at most a few ``rows / tracked``, far
-    below half the share, so no value under half the share is.  While the
-    column has fewer distinct values than ``tracked`` the counts are exact.
+    A first pass sketches the ``ceil(2 / share)`` most frequent values.  The
+    sketch never counts a value too low, so all values at the share are among
+    them, in whatever order rows arrive.  A second pass counts these few exactly.
     """
     k = int(2 / share) + 1
-    agg = df.agg(F.count(F.lit(1)).alias("_n"),
-                 F.expr(f"approx_top_k({column}, {k}, {int(tracked)})").alias("_top"))
-    return (agg.select("_n", F.explode("_top").alias("t"))
-            .where(F.col("t.count") >= F.lit(share) * F.col("_n"))
-            .select(F.col("t.item").alias(column), F.col("t.count").cast("double").alias("n_est")))
+    sketch = df.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k({column}, {k}, {int(tracked)})").alias("top")).first()
+    return (df.where(F.col(column).isin([c["item"] for c in sketch["top"] or []]))
+            .groupBy(column).agg(F.count(F.lit(1)).cast("double").alias("n_est"))
+            .where(F.col("n_est") >= share * sketch["n"]))

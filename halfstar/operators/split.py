@@ -12,19 +12,18 @@ A split is defined by the data alone, never by partitioning or row order:
 Drawing the first ``k`` rows needs only the ``k``-th smallest draw key of
 each stratum: every row at or below it is drawn.  That cut-off is found by
 counting rows per hash prefix, locating the prefix bucket that holds the
-``k``-th row, refining the prefix while that bucket is large, and ranking only
-the rows of the final bucket.  The full table is never sorted, no window runs
+``k``-th row, and ranking only the rows of that bucket.  The full table is never sorted, no window runs
 over a whole stratum, and labelling is a map-only comparison against at most
 four literal cut-offs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from halfstar.functions.columns import draw_hash
 
@@ -36,103 +35,27 @@ _BUCKET = "_draw_bucket"
 def exact_quantiles(df: DataFrame, column: str, probs=QUARTILES) -> list[float | None]:
     """Exact quantiles of ``column``, interpolating linearly between order statistics.
 
-    Integral columns (ids) go through ``order_statistics``, which never holds
-    all distinct values in one place.  Other columns use Spark's
-    ``percentile``, which keeps one counter per distinct value: right for
-    low-cardinality measures such as star values.
+    Rows are first counted per value (map-side, so the rows of a popular film
+    are one row per task); running totals over those counts then locate the
+    wanted ranks.  No task ranks rows of ``df``.
     """
-    dtype = df.schema[column].dataType
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        n = df.where(F.col(column).isNotNull()).count()
-        if n == 0:
-            return [None] * len(probs)
-        wanted = {}
-        for p in probs:
-            h = (n - 1) * p
-            lo = int(h)
-            wanted[lo + 1] = None
-            if h > lo:
-                wanted[lo + 2] = None
-        values = order_statistics(df, column, sorted(wanted))
-        out = []
-        for p in probs:
-            h = (n - 1) * p
-            lo = int(h)
-            v = float(values[lo + 1])
-            out.append(v + (h - lo) * (float(values[lo + 2]) - v) if h > lo else v)
-        return out
-    row = df.agg(F.percentile(F.col(column).cast("double"), list(probs)).alias("q")).first()
-    return list(row["q"]) if row["q"] is not None else [None] * len(probs)
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("double").alias("_v")) \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    total = F.sum("_n").over(Window.partitionBy())
+    upto = F.sum("_n").over(Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    place = [(F.col("_total") - 1) * F.lit(float(p)) for p in probs]
 
+    def holds(rank: Column) -> Column:
+        return (F.col("_upto") - F.col("_n") < rank) & (rank <= F.col("_upto"))
 
-_ORDER_KEY = "_order_key"
-
-
-def order_statistics(df: DataFrame, column: str, ranks: list[int], *,
-                     max_bucket_rows: int = 2_000_000, step: int = 4) -> dict[int, int]:
-    """The ``r``-th smallest non-null value of an integral ``column`` for each
-    1-based ``r`` in ``ranks``.
-
-    Values are written as fixed-width hex with the sign bit flipped, so text
-    order is numeric order.  Rows are counted per hex prefix (about
-    ``sqrt(n)`` buckets), each wanted rank's bucket is located on that small
-    table and refined while it is large, and only the final buckets' rows are
-    ranked.  At most a few rows per rank reach the driver.
-    """
-    c = F.col(column).cast("long")
-    keyed = df.where(c.isNotNull()).select(
-        c.alias("_v"), F.lpad(F.hex(c.bitwiseXOR(F.lit(-(2 ** 63)))), 16, "0").alias(_ORDER_KEY))
-    n = keyed.count()
-    wanted = {r: ("", r) for r in ranks if 1 <= r <= n}
-    prefix_len = 0
-    final: dict[int, tuple[str, int]] = {}
-    first = True
-    while wanted:
-        prefix_len = min(first_prefix_length(n) if first else prefix_len + step, 16)
-        first = False
-        parents = sorted({p for p, _ in wanted.values()})
-        cond = F.lit(False)
-        for parent in parents:
-            cond = cond | F.startswith(F.col(_ORDER_KEY), F.lit(parent))
-        counts = (keyed.where(cond)
-                  .groupBy(F.substring(_ORDER_KEY, 1, len(parents[0])).alias("_parent"),
-                           F.substring(_ORDER_KEY, 1, prefix_len).alias(_BUCKET))
-                  .agg(F.count(F.lit(1)).alias("_n")))
-        upto = F.sum("_n").over(Window.partitionBy("_parent").orderBy(_BUCKET)
-                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        c2 = counts.withColumn("_upto", upto)
-        hit = F.lit(False)
-        for r, (parent, rank) in wanted.items():
-            hit = hit | ((F.col("_parent") == parent) & (F.col("_upto") - F.col("_n") < rank)
-                         & (F.lit(rank) <= F.col("_upto")))
-        rows = c2.where(hit).select("_parent", _BUCKET, "_n", "_upto").collect()
-        nxt = {}
-        for r, (parent, rank) in wanted.items():
-            for row in rows:
-                if row["_parent"] == parent and row["_upto"] - row["_n"] < rank <= row["_upto"]:
-                    inner = rank - (row["_upto"] - row["_n"])
-                    if row["_n"] <= max_bucket_rows or prefix_len >= 16:
-                        final[r] = (row[_BUCKET], inner)
-                    else:
-                        nxt[r] = (row[_BUCKET], inner)
-        wanted = nxt
-    if not final:
-        return {}
-    buckets = sorted({b for b, _ in final.values()})
-    cond = F.lit(False)
-    for b in buckets:
-        cond = cond | F.startswith(F.col(_ORDER_KEY), F.lit(b))
-    bucket_of = F.lit(None).cast("string")
-    for b in sorted(buckets, key=len, reverse=True):
-        bucket_of = F.when(F.startswith(F.col(_ORDER_KEY), F.lit(b)), F.lit(b)).otherwise(bucket_of)
-    w = Window.partitionBy("_b").orderBy(_ORDER_KEY)
-    pick = F.lit(False)
-    for b, inner in final.values():
-        pick = pick | ((F.col("_b") == b) & (F.col("_rn") == inner))
-    got = (keyed.where(cond).withColumn("_b", bucket_of).withColumn("_rn", F.row_number().over(w))
-           .where(pick).select("_b", "_rn", "_v").collect())
-    found = {(row["_b"], row["_rn"]): row["_v"] for row in got}
-    return {r: found[(b, inner)] for r, (b, inner) in final.items()}
+    at = [F.max(F.when(holds(F.floor(h) + 1), F.col("_v"))) for h in place]
+    after = [F.max(F.when(holds(F.least(F.floor(h) + 2, F.col("_total"))), F.col("_v"))) for h in place]
+    row = counts.withColumn("_total", total).withColumn("_upto", upto) \
+        .agg(F.max("_total"), *at, *after).first()
+    n, low, high = row[0], row[1:len(probs) + 1], row[len(probs) + 1:]
+    if n is None:
+        return [None] * len(probs)
+    return [a + ((n - 1) * p - int((n - 1) * p)) * (b - a) for p, a, b in zip(probs, low, high)]
 
 
 def stratum_of(y: str | Column, cuts: list[float]) -> Column:
@@ -145,11 +68,6 @@ def stratum_of(y: str | Column, cuts: list[float]) -> Column:
     return expr.cast("int")
 
 
-def quota(n: int, percent: int) -> int:
-    """``ceil(n * percent / 100)`` in integers (doubles round ``100 * 0.07`` up to 8)."""
-    return (n * percent + 99) // 100
-
-
 @dataclass(frozen=True)
 class Cutoff:
     stratum: int
@@ -159,41 +77,6 @@ class Cutoff:
     key: int | None
 
 
-def _boundary_buckets(keyed: DataFrame, stratum: str, prefix_len: int,
-                      wanted: dict[int, tuple[str, int]] | None = None,
-                      percent: int | None = None) -> list[tuple]:
-    """For each stratum, the hash bucket of length ``prefix_len`` that holds the
-    wanted row, as ``(stratum, bucket, rank within bucket, bucket size,
-    stratum size, quota)``.
-
-    With ``wanted`` (stratum -> (parent prefix, rank within the parent)) only
-    rows under each parent prefix are counted.  Without it, the whole stratum
-    is counted and the wanted rank is the quota ``ceil(n * percent / 100)``,
-    computed from the stratum total in the same aggregate.
-    """
-    rows = keyed
-    if wanted is not None:
-        cond = F.lit(False)
-        for s, (parent, _) in wanted.items():
-            cond = cond | ((F.col(stratum) == s) & F.startswith(F.col(_HASH), F.lit(parent)))
-        rows = keyed.where(cond)
-    counts = (rows.groupBy(stratum, F.substring(_HASH, 1, prefix_len).alias(_BUCKET))
-              .agg(F.count(F.lit(1)).alias("_n")))
-    total = F.sum("_n").over(Window.partitionBy(stratum))
-    upto = F.sum("_n").over(Window.partitionBy(stratum).orderBy(_BUCKET)
-                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    if wanted is None:
-        need = F.floor((F.col("_total") * F.lit(percent) + F.lit(99)) / F.lit(100))
-    else:
-        need = F.create_map(*[x for s, (_, r) in wanted.items() for x in (F.lit(s), F.lit(r))])[F.col(stratum)]
-    found = (counts.withColumn("_total", total).withColumn("_upto", upto).withColumn("_need", need)
-             .where((F.col("_upto") - F.col("_n") < F.col("_need")) & (F.col("_need") <= F.col("_upto")))
-             .select(stratum, _BUCKET, (F.col("_need") - (F.col("_upto") - F.col("_n"))).alias("_rank"),
-                     "_n", "_total", "_need")
-             .collect())
-    return [(r[0], r[1], int(r[2]), int(r[3]), int(r[4]), int(r[5])) for r in found]
-
-
 def first_prefix_length(n_rows: int) -> int:
     """Hex digits of the first bucket level: about ``sqrt(n)`` buckets, so the
     bucket count table and the one bucket ranked at the end are both near
@@ -204,38 +87,33 @@ def first_prefix_length(n_rows: int) -> int:
     return length
 
 
-def find_cutoffs(keyed: DataFrame, stratum: str, key: str, percent: int, *,
-                 max_bucket_rows: int = 2_000_000, step: int = 4
+def find_cutoffs(keyed: DataFrame, stratum: str, key: str, percent: int
                  ) -> tuple[dict[int, tuple[int, int]], dict[int, tuple[str, int]]]:
-    """Stratum sizes and quotas, and the ``k``-th smallest ``(hash, key)`` of
-    each stratum where ``k`` is its quota.
+    """Stratum sizes and quotas ``ceil(n * percent / 100)``, and the ``k``-th
+    smallest ``(hash, key)`` of each stratum where ``k`` is its quota.
 
-    Only the boundary bucket of each stratum (at most four small rows per
-    level) reaches the driver; the final ranking runs over the rows of one
-    prefix bucket per stratum, refined until it holds at most
-    ``max_bucket_rows`` rows.
+    Rows are counted per hash prefix; only the bucket that holds the ``k``-th
+    row is ranked.  Hashes are uniform, so that bucket has about ``sqrt(n)``
+    rows at any size.  At most one row per stratum reaches the driver.
     """
     prefix_len = first_prefix_length(keyed.count())
-    found = _boundary_buckets(keyed, stratum, prefix_len, percent=percent)
-    sizes = {r[0]: (r[4], r[5]) for r in found}
-    final: dict[int, tuple[str, int]] = {}
-    while found:
-        wanted = {}
-        for s, bucket, rank, size, _total, _need in found:
-            if size <= max_bucket_rows or prefix_len >= 32:
-                final[s] = (bucket, rank)
-            else:
-                wanted[s] = (bucket, rank)
-        if not wanted:
-            break
-        prefix_len = min(prefix_len + step, 32)
-        found = _boundary_buckets(keyed, stratum, prefix_len, wanted=wanted)
-    if not final:
+    counts = (keyed.groupBy(stratum, F.substring(_HASH, 1, prefix_len).alias(_BUCKET))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    total = F.sum("_n").over(Window.partitionBy(stratum))
+    upto = F.sum("_n").over(Window.partitionBy(stratum).orderBy(_BUCKET)
+                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (counts.withColumn("_total", total).withColumn("_upto", upto)
+             .withColumn("_need", F.floor((F.col("_total") * F.lit(percent) + F.lit(99)) / F.lit(100)))
+             .where((F.col("_upto") - F.col("_n") < F.col("_need")) & (F.col("_need") <= F.col("_upto")))
+             .select(stratum, _BUCKET, (F.col("_need") - (F.col("_upto") - F.col("_n"))).alias("_rank"),
+                     "_total", "_need").collect())
+    sizes = {r[0]: (int(r["_total"]), int(r["_need"])) for r in found}
+    if not found:
         return sizes, {}
     cond = F.lit(False)
-    for s, (bucket, _) in final.items():
-        cond = cond | ((F.col(stratum) == s) & F.startswith(F.col(_HASH), F.lit(bucket)))
-    rank_of = F.create_map(*[x for s, (_, r) in final.items() for x in (F.lit(s), F.lit(r))])
+    for r in found:
+        cond = cond | ((F.col(stratum) == r[0]) & F.startswith(F.col(_HASH), F.lit(r[_BUCKET])))
+    rank_of = F.create_map(*[x for r in found for x in (F.lit(r[0]), F.lit(int(r["_rank"])))])
     w = Window.partitionBy(stratum).orderBy(_HASH, key)
     rows = (keyed.where(cond)
             .withColumn("_rn", F.row_number().over(w))
@@ -246,8 +124,7 @@ def find_cutoffs(keyed: DataFrame, stratum: str, key: str, percent: int, *,
 
 
 def draw_stratified(df: DataFrame, *, stratum: str, key: str, percent: int, seed: int,
-                    flag: str = "candidate", max_bucket_rows: int = 2_000_000
-                    ) -> tuple[DataFrame, list[Cutoff]]:
+                    flag: str = "candidate") -> tuple[DataFrame, list[Cutoff]]:
     """Flag the first ``ceil(n * percent / 100)`` rows of each stratum in draw order.
 
     ``key`` must be unique.  Returns the rows with ``flag`` added and the
@@ -256,7 +133,7 @@ def draw_stratified(df: DataFrame, *, stratum: str, key: str, percent: int, seed
     if not 0 < percent <= 100:
         raise ValueError("percent must be in 1..100")
     keyed = df.withColumn(_HASH, draw_hash(seed, key))
-    sizes, cut = find_cutoffs(keyed, stratum, key, percent, max_bucket_rows=max_bucket_rows)
+    sizes, cut = find_cutoffs(keyed, stratum, key, percent)
     drawn = F.lit(False)
     for s, (h, k) in cut.items():
         below = (F.col(_HASH) < F.lit(h)) | ((F.col(_HASH) == F.lit(h)) & (F.col(key) <= F.lit(k)))
@@ -266,21 +143,25 @@ def draw_stratified(df: DataFrame, *, stratum: str, key: str, percent: int, seed
 
 
 def repair_coverage(drawn: DataFrame, *, flag: str = "candidate",
-                    keys: tuple[str, ...] = ("user_id", "item_id")) -> DataFrame:
+                    keys: tuple[str, ...] = ("user_id", "item_id"),
+                    save: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> DataFrame:
     """Send back drawn rows whose key value occurs in no undrawn row.
 
     One pass, checked against the undrawn rows as they were before any row
     moved.  Adds ``<key-stem>_unseen`` flags and ``split`` ('dev' or 'val').
     The distinct keys of the undrawn rows are aggregated map-side first, so a
     hot key (a guest account, a blockbuster) is one row before any shuffle;
-    the left joins then touch only the drawn rows.
+    the left joins then touch only the drawn rows.  ``save`` may write a table
+    (given a name) and read it back: joined to saved keys, Spark can split the
+    rows of a hot key over several tasks, which it can't above an aggregate.
     """
+    drawn = save(drawn, "drawn")
     kept = drawn.where(~F.col(flag))
     held = drawn.where(F.col(flag))
     unseen_cols = []
     for k in keys:
         name = k.replace("_id", "") + "_unseen"
-        seen = kept.select(k).distinct().withColumn("_seen_" + k, F.lit(True))
+        seen = save(kept.select(k).distinct(), f"known-{k}").withColumn("_seen_" + k, F.lit(True))
         held = held.join(seen, k, "left") \
             .withColumn(name, F.col("_seen_" + k).isNull()).drop("_seen_" + k)
         unseen_cols.append(name)
@@ -293,19 +174,6 @@ def repair_coverage(drawn: DataFrame, *, flag: str = "candidate",
     return kept.unionByName(held)
 
 
-def strata_table(cuts: list[float], cutoffs: list[Cutoff]) -> list[tuple]:
-    """``(stratum, lower, upper)`` bounds of the strata that have rows."""
-    rising = [cuts[k] for k in range(1, len(cuts))
-              if cuts[k] is not None and cuts[k - 1] is not None and cuts[k] > cuts[k - 1]]
-    out = []
-    for c in cutoffs:
-        s = c.stratum
-        lower = rising[s - 1] if s >= 1 else None
-        upper = rising[s] if s < len(rising) else None
-        out.append((s, lower, upper))
-    return out
-
-
 def stratified_split(df: DataFrame, *, by: str, key: str, percent: int, seed: int,
                      stratum: str = "stratum", flag: str = "candidate") -> tuple[DataFrame, list[float]]:
     """Strata from the exact quartiles of ``by``, then the seeded draw of

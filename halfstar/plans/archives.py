@@ -35,12 +35,13 @@ def parse_archive_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_quarantine(scan: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Unreadable archives, archives without ``ratings.dat`` (whole), and
-    rating lines that do not parse: ``archive_name, line_no, line, reason``."""
+    """Unreadable archives and members, archives without a readable
+    ``ratings.dat`` (whole), and rating lines that do not parse: ``archive_name, line_no, line, reason``."""
     bad = scan.where(F.col("kind") == "error").select(
         "archive_name", F.lit(None).cast("long").alias("line_no"),
-        F.lit(None).cast("string").alias("line"), F.concat(F.lit("unreadable_archive: "),
-                                                           F.col("error")).alias("reason"))
+        F.lit(None).cast("string").alias("line"),
+        F.when(F.col("member").isNull(), F.concat(F.lit("unreadable_archive: "), "error"))
+        .otherwise(F.concat(F.lit("unreadable_member "), "member", F.lit(": "), "error")).alias("reason"))
     missing = arc.archives_without(scan, "ratings.dat").select(
         "archive_name", F.lit(None).cast("long").alias("line_no"),
         F.lit(None).cast("string").alias("line"), F.lit("no_ratings_member").alias("reason"))

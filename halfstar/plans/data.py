@@ -62,6 +62,11 @@ class RatingData:
         u = self.usable().drop("genres", "received_at")
         return cleaning.enrich(u, self.titles())
 
+    def _saved(self, df: DataFrame, name: str) -> DataFrame:
+        folder = session.fresh_folder(self.spark, name)
+        df.write.mode("errorifexists").parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
     # -- hold-out split ---------------------------------------------------
     def rating_cuts(self) -> list[float]:
         return split.exact_quantiles(self.usable(), "rating")
@@ -74,7 +79,7 @@ class RatingData:
         if not session.is_complete(self.spark, folder):
             drawn, _ = split.stratified_split(self.usable(), by="rating", key="rating_id",
                                               percent=HOLDOUT_PERCENT, seed=HOLDOUT_SEED)
-            labelled = split.repair_coverage(drawn)
+            labelled = split.repair_coverage(drawn, save=self._saved)
             session.write_table(labelled, folder, partition_by=["split"], note="holdout")
         return session.read_table(self.spark, folder)
 
@@ -85,9 +90,6 @@ class RatingData:
         return self.holdout().where(F.col("split") == "val")
 
     # -- inner tuning split -----------------------------------------------
-    def item_cuts(self) -> list[float]:
-        return split.exact_quantiles(self.dev(), "item_id")
-
     def tuning(self) -> DataFrame:
         """Every dev row with ``tuning_stratum`` and ``part`` ('train' or
         'test'), drawn on the film id with no repair; written by ``part``."""

@@ -1,18 +1,20 @@
 """Scan of zip archives of exported rating drops.
 
-A zip file cannot be split, so each archive is read whole by one Python
-worker through ``mapInPandas`` (Arrow batches in and out); everything after
-the scan - parsing, quarantine, joins - is JVM-side.  An archive is read
-completely before any of its rows is emitted, so an archive that fails to
-open or to read gives exactly one error row and no lines.
+A zip file cannot be split, so each archive is read by one Python worker
+through ``mapInPandas`` (Arrow batches in and out); everything after the scan -
+parsing, quarantine, joins - is JVM-side.  Members are read in pieces, so memory
+stays bounded by the compressed archive plus one batch of lines.
 
 Scan output, one row per:
 
-* ``kind = 'member'``: a file member of a readable archive (``line_no`` 0);
-* ``kind = 'line'``: a line of a member, decoded as UTF-8 with invalid bytes
+* ``kind = 'archive'``: an archive that opens, with or without members;
+* ``kind = 'member'``: a file member that reads without error (``line_no`` 0);
+* ``kind = 'line'``: a line of such a member, decoded as UTF-8 with invalid bytes
   replaced by U+FFFD, split at each line feed (a carriage return stays in
   the line; the empty piece after a final line feed is not a line);
-* ``kind = 'error'``: an archive that cannot be read, with the error text.
+* ``kind = 'error'``: an archive that cannot be opened (``member`` null) or a
+  damaged member, with the error text.  A damaged member gives no lines and
+  spoils no other member.
 """
 
 from __future__ import annotations
@@ -36,33 +38,41 @@ def make_scanner(batch_rows: int = BATCH_ROWS):
     Built as a closure so that Spark ships it by value: Python workers need
     only the standard library and pandas, not this package.
     """
-    def archive_rows(name: str, content: bytes) -> list[tuple]:
+    def fault(name: str, member: str | None, exc: Exception) -> tuple:
+        return (name, "error", member, None, None, f"{type(exc).__name__}: {exc}")
+
+    def archive_rows(name: str, content: bytes) -> Iterator[tuple]:
         try:
-            rows: list[tuple] = []
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    rows.append((name, "member", info.filename, 0, None, None))
-                    text = zf.read(info).decode("utf-8", errors="replace")
-                    pieces = text.split("\n")
-                    if pieces and pieces[-1] == "":
-                        pieces.pop()
-                    rows.extend((name, "line", info.filename, i, piece, None)
-                                for i, piece in enumerate(pieces, start=1))
-            return rows
-        except Exception as exc:  # any unreadable archive is quarantined whole
-            return [(name, "error", None, None, None, f"{type(exc).__name__}: {exc}"[:500])]
+            archive = zipfile.ZipFile(io.BytesIO(content))
+        except Exception as exc:  # an archive that doesn't open is quarantined whole
+            yield fault(name, None, exc)
+            return
+        yield (name, "archive", None, None, None, None)
+        for info in archive.infolist():
+            if info.is_dir():
+                continue
+            try:  # the checksum is known at the member's end: read it through before any line goes out
+                with archive.open(info) as member:
+                    while member.read(1 << 20):
+                        pass
+            except Exception as exc:
+                yield fault(name, info.filename, exc)
+                continue
+            yield (name, "member", info.filename, 0, None, None)
+            with archive.open(info) as member:
+                for i, line in enumerate(member, start=1):  # binary files split at line feeds only
+                    yield (name, "line", info.filename, i, line.removesuffix(b"\n").decode("utf-8", errors="replace"), None)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cols = ["archive_name", "kind", "member", "line_no", "line", "error"]
         buf: list[tuple] = []
         for pdf in batches:
             for name, content in zip(pdf["archive_name"], pdf["content"]):
-                buf.extend(archive_rows(name, bytes(content)))
-                if len(buf) >= batch_rows:
-                    yield pd.DataFrame(buf, columns=cols)
-                    buf = []
+                for row in archive_rows(name, bytes(content)):
+                    buf.append(row)
+                    if len(buf) >= batch_rows:
+                        yield pd.DataFrame(buf, columns=cols)
+                        buf = []
         if buf:
             yield pd.DataFrame(buf, columns=cols)
 
@@ -90,9 +100,9 @@ def chosen_member_lines(scan: DataFrame, suffix: str) -> DataFrame:
 
 
 def archives_without(scan: DataFrame, suffix: str) -> DataFrame:
-    """Readable archives with no member whose path ends with ``suffix``."""
-    readable = scan.where(F.col("kind") == "member").groupBy("archive_name").agg(
-        F.max(F.col("member").endswith(suffix)).alias("has"))
+    """Archives that open but have no readable member whose path ends with ``suffix``."""
+    readable = scan.where(F.col("kind").isin("archive", "member")).groupBy("archive_name").agg(
+        F.max(F.coalesce(F.col("member").endswith(suffix), F.lit(False))).alias("has"))
     return readable.where(~F.col("has")).select("archive_name")
 
 

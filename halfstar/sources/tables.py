@@ -1,13 +1,15 @@
 """Typed readers for the rating tables.
 
 Every table is read with an explicit schema, so no inference job runs and a
-column projection or filter reaches the Parquet scan.  Tables live as
-``<base_dir>/<name>.parquet``.
+column projection or filter reaches the Parquet scan.  A table is everything
+under ``<base_dir>/<name>.parquet`` and ``<base_dir>/<name>-*.parquet`` (later
+drops), each a file or a folder of part files, for batch jobs and streams alike.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RATINGS_SCHEMA = T.StructType([
@@ -46,7 +48,8 @@ SCHEMAS = {
 
 
 def table_path(base_dir: str, name: str) -> str:
-    return f"{base_dir.rstrip('/')}/{name}.parquet"
+    """The path pattern of a table's files and folders."""
+    return f"{base_dir.rstrip('/')}/{{{name},{name}-*}}.parquet"
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -71,5 +74,16 @@ def rating_archives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fingerprint(spark: SparkSession, base_dir: str, *names: str) -> list:
-    """The input files behind ``names``, part of the key of derived tables."""
-    return [sorted(read(spark, base_dir, n).inputFiles()) for n in names]
+    """What the files behind ``names`` are: part of the key of derived tables.
+
+    Files are told apart by path, length and modification time, so a file that
+    is replaced under its old name makes a new key.  The file lists are hashed
+    on the executors; one row a table comes back, however many files it has.
+    """
+    found = []
+    for name in names:
+        files = spark.read.format("binaryFile").load(table_path(base_dir, name))
+        file_hash = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        count, total = files.agg(F.count("*"), F.sum(file_hash)).first()
+        found.append([name, count, str(total)])
+    return found

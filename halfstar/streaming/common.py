@@ -8,22 +8,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
 from halfstar.session import attempt_id, literal_rows
-from halfstar.sources.tables import SCHEMAS
+from halfstar.sources.tables import SCHEMAS, table_path
+
+# Files of one micro-batch, so that a first run over a long history is cut up.
+MAX_FILES = 1000
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files of table ``name`` landing in ``base_dir``, read as a stream.
+                 max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
+    """Files of table ``name`` in ``base_dir``, read as a stream.
 
-    Every file named ``<name>.parquet`` or ``<name>-<anything>.parquet`` is
-    picked up once, in arrival order; later drops of the same table land
-    beside the first under new names.
+    Covers the same files as the batch readers, each picked up once, in arrival
+    order; later drops of a table land beside the first under new names.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]) \
-        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(table_path(base_dir, name))
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, *, name: str | None = None) -> None:
@@ -41,6 +42,14 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, *, name: str
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
+def written_once(batch: DataFrame, folder: str) -> DataFrame:
+    """A micro-batch written to a new folder and read back, for steps that use it
+    more than once: the stream's own work is then not repeated."""
+    path = f"{folder}/batch-{attempt_id()}"
+    batch.write.mode("errorifexists").parquet(path)
+    return batch.sparkSession.read.schema(batch.schema).parquet(path)
+
+
 class Snapshots:
     """Versions of a table, one per micro-batch, under ``folder``.
 
@@ -78,6 +87,12 @@ class Snapshots:
             return None
         return self.spark.read.schema(self.schema).parquet(paths[-1][1])
 
+    def next_version(self) -> int:
+        """A version newer than all others, for tables not written per batch."""
+        log = self._log()
+        newest = log.agg(F.max("version")).first()[0] if log is not None else None
+        return 0 if newest is None else newest + 1
+
     def read_or_empty(self, before: int | None = None) -> DataFrame:
         df = self.read(before)
         return df if df is not None else literal_rows(self.spark, [], self.schema)

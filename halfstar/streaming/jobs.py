@@ -3,6 +3,8 @@ stream over everything that has arrived and returns the job's result table."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +17,20 @@ from halfstar.plans.ingest import INGEST_RATING_LINES_SQL, SCORE_RATING_BATCH_SQ
 from halfstar.plans.sql_parts import USABLE_CTE, model_cte
 from halfstar.sources import rating_lines as rl
 from halfstar.sources import tables
-from halfstar.streaming.common import Snapshots, run_until_caught_up, table_stream
+from halfstar.streaming.common import Snapshots, run_until_caught_up, table_stream, written_once
 
 LATE_DAYS = 30
 ENTRY_SCHEMA = "effect string, item_id long, user_id long, genres string, value double, n long"
 
 
+# Progress and outputs of a stream live under its name and this version.  They
+# survive code changes; raise the version only when stored state can't be read on.
+STREAM_VERSION = 2
+
+
 def _folder(spark: SparkSession, name: str, data_dir: str) -> str:
-    return f"{session.work_root(spark)}/{name}/{session.table_key(name, data_dir)}"
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:20]
+    return f"{session.work_root(spark)}/{name}/v{STREAM_VERSION}-{source}"
 
 
 # -- ingest ------------------------------------------------------------------------
@@ -82,6 +90,7 @@ def stream_item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("rated_at").alias("last_rated_at"))
 
     def publish(updates: DataFrame, batch_id: int) -> None:
+        updates = written_once(updates, out + "/updates")
         prev = snaps.read_or_empty(before=batch_id)
         merged = prev.join(updates.select("item_id"), "item_id", "left_anti") \
             .unionByName(updates.select("item_id", "n", "rating_sum", "last_rated_at"))
@@ -119,12 +128,13 @@ def stream_daily_rating_volume(spark: SparkSession, data_dir: str,
     open_days = Snapshots(spark, out + "/open", OPEN_DAYS_SCHEMA)
     closed_days = Snapshots(spark, out + "/closed", "day date, n long, rating_sum double")
     set_aside = Snapshots(spark, out + "/too_late", TOO_LATE_SCHEMA)
-    limit = F.expr(f"INTERVAL {int(late_days)} DAYS")
+    day_us = 86_400_000_000  # elapsed time: a clock change in the session's zone moves nothing
     events = _usable_events(spark, data_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        too_late = F.col("received_at") > F.col("rated_at") + limit
-        batch = batch.select("rating_id", "user_id", "item_id", "rating", "rated_at", "received_at")
+        too_late = F.unix_micros("received_at") - F.unix_micros("rated_at") > late_days * day_us
+        batch = written_once(
+            batch.select("rating_id", "user_id", "item_id", "rating", "rated_at", "received_at"), out + "/batches")
         set_aside.write(batch.where(too_late), batch_id)
         counted = batch.where(~too_late).groupBy(utc_day("rated_at").alias("day")).agg(
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"))
@@ -137,7 +147,7 @@ def stream_daily_rating_volume(spark: SparkSession, data_dir: str,
         if progress is None:
             closing = F.lit(False)
         else:
-            closing = F.date_add("day", 1).cast("timestamp") + limit <= F.lit(progress)
+            closing = (F.unix_date("day").cast("long") + 1 + late_days) * day_us <= F.unix_micros(F.lit(progress))
         closed_days.write(merged.where(closing), batch_id)
         open_days.write(merged.where(~closing).withColumn("progress", F.lit(progress).cast("timestamp")),
                         batch_id)
@@ -176,7 +186,7 @@ def stream_score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- model refresh ----------------------------------------------------------------------------
 
-COUNTS_SCHEMA = "user_id long, genres string, item_id long, n long, rating_sum double"
+COUNTS_SCHEMA = "user_id long, item_id long, n long, rating_sum double"
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,31 +194,31 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     every usable rating received so far.
 
     Each micro-batch appends its ratings collapsed to
-    ``(user_id, genres, item_id) -> (n, rating_sum)`` as a delta; the refit
-    sums the deltas and publishes a complete model version, so a reader
-    always sees one consistent model.  A new rating moves the global mean and
-    its film's mean, which moves every cell holding that film, so an exact
-    refresh reads all collapsed counts; it never rewrites them.
+    ``(user_id, item_id) -> (n, rating_sum)`` as a delta.  Once the stream has
+    caught up, the deltas are summed, joined to the catalogue as it is now, and
+    one complete model version is published.  A new rating moves the global
+    mean and its film's mean, which moves every cell holding that film, so an
+    exact refresh reads all collapsed counts; it never rewrites them.
     """
     out = _folder(spark, "stream_model_refresh", data_dir)
     deltas = Snapshots(spark, out + "/counts", COUNTS_SCHEMA)
     models = Snapshots(spark, out + "/models", ENTRY_SCHEMA)
-    titles = tables.titles(spark, data_dir).select("item_id", "genres")
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        new = (batch.join(titles, "item_id", "left")
-               .groupBy("user_id", "genres", "item_id")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")))
-        deltas.write(new, batch_id)
-        counts = (deltas.read_all().groupBy("user_id", "genres", "item_id")
-                  .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum")))
-        if counts.limit(1).count() == 0:
-            return
-        model = fit_statistics_from_counts(counts, checkpoint=False).model(FINAL_LAM_USER, FINAL_LAM_UG)
-        models.write(model.entries(), batch_id)
-
-    run_until_caught_up(_usable_events(spark, data_dir).writeStream.foreachBatch(refresh),
+    def collect(batch: DataFrame, batch_id: int) -> None:
+        deltas.write(batch.groupBy("user_id", "item_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")), batch_id)
+
+    run_until_caught_up(_usable_events(spark, data_dir).writeStream.foreachBatch(collect),
                         out + "/checkpoint")
+    titles = tables.titles(spark, data_dir).select("item_id", "genres")
+    counts = written_once(
+        deltas.read_all().groupBy("user_id", "item_id")
+        .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"))
+        .join(titles, "item_id", "left"), out + "/summed")
+    if counts.isEmpty():
+        return models.read_or_empty()
+    model = fit_statistics_from_counts(counts).model(FINAL_LAM_USER, FINAL_LAM_UG)
+    models.write(model.entries(), models.next_version())
     return models.read_or_empty()
 
 

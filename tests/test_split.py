@@ -22,13 +22,13 @@ def brute_force(rows, percent, seed):
     return out
 
 
-@pytest.mark.parametrize("percent,seed,max_rows", [(10, 1, 2_000_000), (30, 42, 5), (7, 3, 1)])
-def test_draw_matches_brute_force(spark, percent, seed, max_rows):
+@pytest.mark.parametrize("percent,seed", [(10, 1), (30, 42), (7, 3)])
+def test_draw_matches_brute_force(spark, percent, seed):
     rng = np.random.default_rng(seed)
     rows = [(int(i), int(s)) for i, s in zip(rng.choice(10**12, 3000, replace=False), rng.integers(0, 4, 3000))]
     df = spark.createDataFrame(rows, "rating_id long, stratum int")
     drawn, cutoffs = split.draw_stratified(df, stratum="stratum", key="rating_id", percent=percent,
-                                           seed=seed, max_bucket_rows=max_rows)
+                                           seed=seed)
     got = {r.rating_id for r in drawn.where("candidate").collect()}
     assert got == brute_force(rows, percent, seed)
     assert all(c.k == (c.n * percent + 99) // 100 for c in cutoffs)
@@ -79,14 +79,9 @@ def test_repair_moves_rows_of_unseen_users_and_films(spark):
     assert got[1][0] == got[5][0] == "dev"
 
 
-@pytest.mark.parametrize("max_rows", [2_000_000, 3])
-def test_integral_quantiles_match_numpy(spark, max_rows):
+def test_integral_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     values = [int(v) for v in rng.integers(-10**12, 10**12, 2001)] + [5, 5, 5, -(2 ** 63) + 1, 2 ** 63 - 1]
     df = spark.createDataFrame([(v,) for v in values], "item_id long")
-    ranks = [1, 2, 700, 1003, len(values)]
-    got = split.order_statistics(df, "item_id", ranks, max_bucket_rows=max_rows)
-    ordered = sorted(values)
-    assert got == {r: ordered[r - 1] for r in ranks}
     q = split.exact_quantiles(df, "item_id")
     assert q == pytest.approx(list(np.quantile(np.array(values, dtype=float), [0, 0.25, 0.5, 0.75])))
