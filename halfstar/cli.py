@@ -15,10 +15,10 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from halfstar.plans import approx, archives, files, holdout, ingest, model_jobs, profiling
+from halfstar.plans import approx, archives, backtest, files, holdout, ingest, model_jobs, profiling
 from halfstar.streaming import jobs as streaming
 
-MODULES = [holdout, model_jobs, profiling, ingest, archives, files, approx, streaming]
+MODULES = [holdout, model_jobs, backtest, profiling, ingest, archives, files, approx, streaming]
 
 
 def jobs() -> dict[str, Callable]:
