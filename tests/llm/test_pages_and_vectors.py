@@ -1,6 +1,9 @@
 """Page, URL and vector operators, and the pipeline, on small rows."""
 
+import os
+
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from halfstar.llm import jobs
@@ -10,6 +13,11 @@ from halfstar.llm.site_style import main_text, page_blocks
 from halfstar.llm.url_verdicts import url_verdicts
 
 
+@pytest.fixture(scope="session")
+def corpus_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 def test_blocks_of_a_page():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><ul><li>Home</ul></nav>
     <div class="cookie-notice">We use cookies</div><article><h1>Fish &amp; chips</h1><p>One <b>bold</b>
