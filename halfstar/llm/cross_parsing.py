@@ -129,7 +129,8 @@ class LanguageModel:
         spare = F.greatest(F.char_length("text") - size, F.lit(0)) + 1
         excerpt = F.substring("text", F.pmod(F.xxhash64("doc_id", F.lit("excerpt")), spare).cast("int") + 1, F.lit(size))
         samples = defaultdict(list)
-        for row in sorted(rows.join(chosen, ["doc_id", "lang"], "left_semi").select("lang", "doc_id", excerpt.alias("part")).collect()):
+        # At most ``excerpts`` ids a language: broadcast, so that no text is shuffled.
+        for row in sorted(rows.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "doc_id", excerpt.alias("part")).collect()):
             samples[row.lang].append(row.part.lower())
         most = min(SAMPLE_BYTES, TOTAL_BYTES // max(1, len(samples)))
         self.parser = LanguageParser({lang: "\n".join(parts).encode()[:most] for lang, parts in samples.items()})
