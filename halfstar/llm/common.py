@@ -55,6 +55,21 @@ def send_code(spark: SparkSession) -> None:
     _SENT.add(context.applicationId)
 
 
+def hashed_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows of ``rows``, the first by a hash.
+
+    Repeated rows count once, so a row that fills a third of the table can't
+    crowd out others.  A bound on the hash, taken from the row count, leaves
+    little more than ``max_rows`` for the one task that cuts off the rest.
+    """
+    order = F.xxhash64(*rows.columns)
+    rows = rows.distinct()
+    share = (2 * max_rows + 100) / max(1, rows.count())
+    if share < 1:
+        rows = rows.where(order < int((2 * share - 1) * 2 ** 63))
+    return rows.orderBy(order, *rows.columns).limit(max_rows)
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character left alone."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)) \

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.common import let, lower_ascii, stored
+from halfstar.llm.common import hashed_sample, let, lower_ascii, stored
 
 FEATURES = ["url_length", "host_length", "depth", "labels", "digit_share", "hyphens", "parameters", "entropy",
             "suffix_share", "domain_share", "folder_share"]
@@ -72,14 +72,14 @@ def _lexical(urls: DataFrame) -> DataFrame:
 class UrlModel:
     """Trees fitted on labelled URLs (``url``, ``host``, ``path``, ``blocked``).
 
-    At most ``max_rows`` URLs, the first by a hash, are fitted on.  Statistics of
+    At most ``max_rows`` distinct URLs, the first by a hash, are fitted on.  Statistics of
     suffixes, domains and first folders are shares of blocked labelled URLs,
     drawn towards the overall share where they are rare.  If all labelled URLs
     carry one verdict, so does every URL; without any, nothing is blocked.
     """
 
     def __init__(self, labelled: DataFrame, max_rows: int = 20_000, trees: int = 10, depth: int = 4):
-        sample = stored(_lexical(labelled.orderBy(F.xxhash64("url"), "url").limit(max_rows)), "labelled-urls")
+        sample = stored(_lexical(hashed_sample(labelled, max_rows)), "labelled-urls")
         self.rows, self.share = sample.agg(F.count("*"), F.avg(F.col("blocked").cast("double"))).first()
         self.share = self.share or 0.0
         self.statistics = {key: stored(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.common import groups, send_code, stored
+from halfstar.llm.common import groups, hashed_sample, send_code, stored
 
 WORDS = 1 << 14      # hashed vocabulary
 SIZE = 48            # length of a word vector
@@ -196,7 +196,7 @@ class QualityModel:
     def __init__(self, labelled: DataFrame, max_rows: int = 10_000):
         send_code(labelled.sparkSession)
         rows = labelled.where(F.col("label").isNotNull())
-        chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).distinct()
+        chosen = hashed_sample(rows.select("doc_id"), max_rows)
         sample = stored(rows.join(chosen, "doc_id", "left_semi")
                         .select("doc_id", "text", F.col("label").cast("double").alias("label")), "quality-sample")
 
