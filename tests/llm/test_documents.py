@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import jobs
 from halfstar.llm.byte_pairs import ByteBpe, Vocabulary
+from halfstar.llm.common import hashed_sample
 from halfstar.llm.cross_parsing import LanguageModel, suffix_automaton
 from halfstar.llm.line_runs import LineRuns, count_in_batches
 from halfstar.llm.phrase_index import PhraseIndex, contamination
@@ -147,6 +148,15 @@ def test_encoding_round_trip_with_offsets(spark, odd_documents, no_documents):
 
 # language and quality
 
+def test_training_sample_counts_repeated_rows_once(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("x"))
+    sample = [r.x for r in hashed_sample(rows, 100).collect()]
+    first = [r.x for r in rows.distinct().orderBy(F.xxhash64("x")).limit(100).collect()]
+    assert sorted(sample) == sorted(first) and len(set(sample)) == 100
+    assert hashed_sample(rows, 50_000).count() == rows.distinct().count()
+    assert hashed_sample(rows.where("x < 0"), 100).count() == 0
+
+
 def test_automaton_accepts_exactly_the_substrings():
     text = b"abcbcabba"
     automaton = suffix_automaton(text)
