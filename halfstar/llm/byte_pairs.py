@@ -41,7 +41,7 @@ FIRST = 8  # added to the class of a text's first character
 ENDED, IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACE, AFTER_BLANK, ONE_LEFT, TWO_LEFT = range(8)
 
 BLOCK = 256
-CACHED_PIECES = 500_000
+CACHED_PIECES = 200_000
 
 
 def _step(state: int, kind: int) -> tuple[int, bool]:
@@ -224,6 +224,13 @@ class Vocabulary:
         text_ends = upto[np.searchsorted(starts, ends)]
         return np.fromiter(chain.from_iterable(found), np.int32, int(upto[-1])), np.diff(text_ends, prepend=0)
 
+    def offsets(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The byte of its own text at which each id starts; text ``i`` has ``counts[i]`` ids."""
+        lengths = self.lengths[ids]
+        at = np.cumsum(lengths) - lengths
+        filled = counts[counts > 0]
+        return (at - np.repeat(at[np.cumsum(filled) - filled], filled)).astype(np.int32)
+
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of ``ids``, and the position at which each id's bytes start."""
         lengths = self.lengths[ids]
@@ -252,20 +259,15 @@ class ByteBpe:
         @F.arrow_udf("struct<ids:array<int>,offsets:array<int>>")
         def encoded(texts: pa.Array) -> pa.Array:
             vocabulary = loaded(ranks)
-            ids, counts = [], []
-            for group in groups([t or "" for t in texts.to_pylist()]):
-                group_ids, group_counts = vocabulary.encode(group)
-                ids.append(group_ids)
-                counts.append(group_counts)
-            ids, counts = np.concatenate([*ids, np.empty(0, np.int32)]), np.concatenate([*counts, np.empty(0, np.int64)])
-            lengths = vocabulary.lengths[ids]
-            at = np.cumsum(lengths) - lengths
-            ends = np.cumsum(counts)
-            filled = counts > 0
-            at -= np.repeat(at[(ends - counts)[filled]], counts[filled])
-            bounds = pa.array(np.concatenate([[0], ends]), pa.int32())
+            # Of a whole batch only 32-bit ids and offsets are held at a time.
+            parts = [(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64))]
+            for group in groups(t.as_py() or "" for t in texts):
+                ids, counts = vocabulary.encode(group)
+                parts.append((ids, vocabulary.offsets(ids, counts), counts))
+            ids, at, counts = map(np.concatenate, zip(*parts))
+            bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
             return pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int32))) for x in (ids, at)], ["ids", "offsets"])
+                [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (ids, at)], ["ids", "offsets"])
 
         return encoded(text)
 
