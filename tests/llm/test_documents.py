@@ -146,6 +146,13 @@ def test_encoding_round_trip_with_offsets(spark, odd_documents, no_documents):
     assert no_documents.select(bpe.encode(F.col("text"))).count() == 0
 
 
+def test_encoded_rows_stay_in_order_over_several_groups(spark):
+    docs = spark.range(0, 40, 1, 1).selectExpr("id", "repeat(concat(id, ' été '), if(id % 4 = 3, 0, 50000)) AS text")
+    bpe = ByteBpe(spark, RANK_FILE)
+    back = docs.select("text", bpe.decode(bpe.encode(F.col("text"))["ids"]).cast("string").alias("back"))
+    assert (back.count(), back.where("text = back").count()) == (40, 40)
+
+
 # language and quality
 
 def test_training_sample_counts_repeated_rows_once(spark):
