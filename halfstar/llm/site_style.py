@@ -10,7 +10,8 @@ of low importance are removed from every page of the host.
 Elements that say what they are go first: navigation, headers, footers, asides,
 forms, scripts, styles, and any element whose class or id names a menu, an
 advert, a notice, a sidebar or comments.  If the page marks an article or main
-part, only that part is kept.
+part, only that part is kept.  An article within a form or a labelled element
+counts if the page has none outside: such an element can wrap the whole page.
 """
 
 from __future__ import annotations
@@ -28,13 +29,16 @@ from halfstar.llm.common import lower_ascii, send_code, stored
 # Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold the page's own text.
-DROPPED = set("""nav header footer aside form script style noscript template head title iframe object svg math
+DROPPED = set("""nav header footer aside script style noscript template head title iframe object svg math
 canvas audio video button select textarea dialog menu""".split())
-# Words in a class or id that name something other than the article.
+# A class or id made of these words names something other than the article.
 LABELS = set("""ad ads adv advert advertisement advertising adbox banner sponsor sponsored promo promotion
 nav navbar navigation menu submenu breadcrumb breadcrumbs header masthead footer sidebar aside widget
 comment comments reply replies disqus notice notices cookie cookies consent gdpr alert popup modal overlay newsletter subscribe
 subscription signup login share sharing social related recommended toolbar pagination pager skip""".split())
+# Elements named by these can hold articles, but never the page's own.
+OTHERS = set("""ad ads adv advert advertisement advertising adbox sponsor sponsored promo promotion
+comment comments reply replies disqus related recommended""".split())
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert"}
 # Elements that run within a line of text; all others begin a new block.
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rt rp s
@@ -43,20 +47,41 @@ samp small span strike strong sub sup time tt u var wbr""".split())
 IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
                "th": {"td", "th", "tr"}, "option": {"option"}}
 HOLDERS = {"ul", "ol", "dl", "table", "select", "article", "main", "section", "div", "body"}
-_WORD = re.compile(r"[a-z]+")
+_WORD = re.compile(r"(?<![a-z0-9])[a-z]+")
 LOW_IMPORTANCE = 0.2
 FEW_PAGES = 10          # a host's node seen on fewer pages is left alone
 BROADCAST_NODES = 200_000
+# Whether an element's text is left out: no; unless an article begins in it; always.
+KEPT, WRAPPER, GONE = range(3)
+
+
+def _named(tag: str, named: dict[str, str]) -> int:
+    """What an element's name, classes, id and role say about its text."""
+    if tag in DROPPED:
+        return GONE
+    if tag in ("html", "body", "article", "main"):
+        return KEPT
+    found = WRAPPER if tag == "form" or named.get("role") in ROLES else KEPT
+    for name in f"{named.get('class', '')} {named.get('id', '')}".lower().split() if named else ():
+        # All words count: "cookie-notice" is a notice, "no-sidebar" no sidebar.
+        words = set(_WORD.findall(name))
+        if words and words <= LABELS:
+            found = max(found, WRAPPER if words.isdisjoint(OTHERS) else GONE)
+    return found
 
 
 class _Page(HTMLParser):
-    """The labelled blocks of one page: ``(style path, in the article, text)``."""
+    """The blocks of one page: ``(style path, article level, text)``.
+
+    The level is None outside articles and main parts, else the number of
+    labelled elements that would have left the article out.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+        self.open: list[tuple[str, str, int, int | None]] = [("", "", KEPT, None)]
         self.text: list[str] = []
-        self.blocks: list[tuple[str, bool, str]] = []
+        self.blocks: list[tuple[str, int | None, str]] = []
         self.feed(html)
         self.close()
         self._end_block()
@@ -92,13 +117,14 @@ class _Page(HTMLParser):
                 if other in HOLDERS or other in DROPPED:
                     break
         named = {k: v for k, v in attrs if v and k in ("class", "id", "role")} if attrs else {}
-        words = set(_WORD.findall(f"{named.get('class', '')} {named.get('id', '')}".lower())) if named else ()
-        _, path, dropped, inside = self.open[-1]
-        dropped = dropped or tag in DROPPED or (tag not in ("html", "body", "article", "main") and (
-            not LABELS.isdisjoint(words) or named.get("role") in ROLES))
+        _, path, dropped, level = self.open[-1]
+        if tag in ("article", "main") and dropped != GONE:
+            level = (level or 0) + (dropped == WRAPPER)
+            dropped = KEPT
+        dropped = max(dropped, _named(tag, named))
         if tag not in INLINE:
             path = f"{path}/{tag}" + (f".{named['class']}" if "class" in named else "")
-        self.open.append((tag, path, dropped, inside or tag in ("article", "main")))
+        self.open.append((tag, path, dropped, level))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -118,8 +144,10 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     """Style path and text of a page's blocks in page order, without labelled
     frame elements, and only of the article where the page marks one."""
     blocks = _Page(html or "").blocks
-    marked = any(inside for _, inside, _ in blocks)
-    return [(path, text) for path, inside, text in blocks if inside or not marked]
+    levels = {level for _, level, _ in blocks if level is not None}
+    # A labelled element's article may be a mere teaser: text outside stays too.
+    kept = {0} if 0 in levels else {None, min(levels, default=None)}
+    return [(path, text) for path, level, text in blocks if level in kept]
 
 
 def host_of(url: Column) -> Column:

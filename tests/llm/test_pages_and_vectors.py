@@ -26,6 +26,17 @@ def test_blocks_of_a_page():
     assert [text for _, text in page_blocks(page)] == ["Fish & chips", "One bold word more", "Two"]
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="no-sidebar"><article>{}</article></div>',
+    '<div class="content-with-sidebar"><p>{}</p></div>',
+    '<div id="widget"><div class="menu">Home</div><main>{}<div class="comments"><article>First!</article></div></main></div>',
+    '<form><article>{}</article><p class="share">Share</p></form>',
+    '<div class="sidebar"><article>Teaser</article></div><article>{}</article>',
+    '<p>{}</p><div class="related-ads"><article>Teaser</article></div><p class="cookie-notice">We use cookies</p>'])
+def test_elements_around_the_article_do_not_hide_it(page):
+    assert [text for _, text in page_blocks(page.format("The article"))] == ["The article"]
+
+
 def test_unlabelled_frame_is_found_by_the_style_tree(spark):
     rows = [(i, "http://a.example/x", f"<div class=top>All our pages say this</div><div class=body><p>Text number {i}</p></div>") for i in range(30)]
     rows += [(40, None, None), (41, "http://b.example", ""), (42, "http://b.example", "<p>Alone")]
