@@ -5,7 +5,8 @@ All pages of a host are merged into one tree.  A node is the path of elements
 say the same on page after page, in the same number, are part of the site's
 frame; a node's *importance* is the larger of two normalised entropies: of what
 its blocks say (content) and of how many a page has (presentation).  Branches
-of low importance are removed from every page of the host.
+of low importance are removed from every page of the host.  Pages with the same
+HTML count once, and a marked article is never cut.
 
 Elements that say what they are go first: navigation, headers, footers, asides,
 forms, scripts, styles, and any element whose class or id names a menu, an
@@ -140,14 +141,15 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, str]]:
+def page_blocks(html: str | None) -> list[tuple[str | None, str]]:
     """Style path and text of a page's blocks in page order, without labelled
-    frame elements, and only of the article where the page marks one."""
+    frame elements, and only of the article where the page marks one.  Blocks of
+    a marked article have no path: they can't be part of the site's frame."""
     blocks = _Page(html or "").blocks
     levels = {level for _, level, _ in blocks if level is not None}
     # A labelled element's article may be a mere teaser: text outside stays too.
     kept = {0} if 0 in levels else {None, min(levels, default=None)}
-    return [(path, text) for path, level, text in blocks if level in kept]
+    return [(path if level is None else None, text) for path, level, text in blocks if level in kept]
 
 
 def host_of(url: Column) -> Column:
@@ -171,22 +173,25 @@ def frame_nodes(pages: DataFrame, threshold: float = LOW_IMPORTANCE) -> DataFram
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, paths, hashes, counts = [], [], [], []
-            for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+            hosts, numbers, paths, hashes, counts = [], [], [], [], []
+            for host, page, html in zip(*(batch[c].to_pylist() for c in ("host", "page", "html"))):
                 texts: dict[str, list[str]] = {}
                 for path, text in page_blocks(html):
-                    texts.setdefault(path, []).append(text)
+                    if path is not None:
+                        texts.setdefault(path, []).append(text)
                 for path, said in texts.items():
                     hosts.append(host)
+                    numbers.append(page)
                     paths.append(path)
                     hashes.append("\n".join(said))
                     counts.append(len(said))
-            yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(paths, pa.string()),
+            yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(numbers, pa.int64()), pa.array(paths, pa.string()),
                                    pa.array(hashes, pa.string()), pa.array(counts, pa.int32())],
-                                  names=["host", "path", "said", "blocks"])
+                                  names=["host", "page", "path", "said", "blocks"])
 
-    seen = pages.select("host", "html").mapInArrow(nodes, "host string, path string, said string, blocks int") \
-        .select("host", "path", F.xxhash64("said").alias("said"), "blocks") \
+    seen = pages.select("host", F.xxhash64("html").alias("page"), "html") \
+        .mapInArrow(nodes, "host string, page long, path string, said string, blocks int") \
+        .select("host", "page", "path", F.xxhash64("said").alias("said"), "blocks").distinct() \
         .groupBy("host", "path", "said", "blocks").agg(F.count("*").alias("n"))
     content = _entropy(seen.groupBy("host", "path", "said").agg(F.sum("n").alias("n")), "content")
     presentation = _entropy(seen.groupBy("host", "path", "blocks").agg(F.sum("n").alias("n")), "presentation")

@@ -46,6 +46,15 @@ def test_unlabelled_frame_is_found_by_the_style_tree(spark):
     assert main_text(pages.where("page_id < 0")).count() == 0
 
 
+def test_copies_of_a_page_and_marked_articles_make_no_frame(spark):
+    copied = ["<p>Copied</p>"] * 95 + [f"<p>Own {i}</p><ul><li>Point {i}</ul>" for i in range(12)]
+    marked = [f"<article><h2>Ingredients</h2><p>Dish {i}</p></article>" for i in range(12)]
+    rows = [(i, f"http://{host}.example/{i}", html) for host, pages in (("a", copied), ("b", marked)) for i, html in enumerate(pages)]
+    texts = {r.row.url: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts["http://a.example/0"] == "Copied" and texts["http://a.example/99"] == "Own 4\nPoint 4"
+    assert texts["http://b.example/7"] == "Ingredients\nDish 7"
+
+
 def test_longest_rule_wins(spark):
     urls = ["http://a.Example.NET/en/1", "https://x.net/en/", "http://example.com/de/2?x#y", "http://notexample.com/de/",
             "ftp://s.org/fr/", "http://net", "no url", None]
