@@ -169,7 +169,8 @@ def _exact(threshold: float):
             held = np.zeros((len(contents), width), np.float32)
             held[owner[start:end], column[start:end] % width] = 1
             common += held @ held.T
-        return common * (1 + threshold) >= threshold * (sizes[:, None] + sizes[None, :]) - 1e-6
+        # The counts are whole; the bound is in double precision, so that a pair right at the threshold passes.
+        return common >= (threshold * (sizes[:, None] + sizes[None, :]) - 1e-6) / (1 + threshold)
 
     return similar
 

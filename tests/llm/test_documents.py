@@ -255,3 +255,9 @@ def test_near_duplicates_of_odd_rows(spark, odd_documents, no_documents):
     rows = near_duplicates(odd_documents).collect()
     assert sorted((r.id, r.class_id, r.n_links) for r in rows) == [(i, i, 0) for i in range(1, 7)]
     assert near_duplicates(no_documents).count() == 0
+
+
+def test_pair_right_at_the_threshold_is_linked(spark):
+    words = random_words(22, 59)  # 55 shingles; the copy has 44 of them
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:48]))], "doc_id long, text string")
+    assert [(r.class_id, r.n_links) for r in near_duplicates(docs).collect()] == [(1, 1)] * 2
