@@ -9,6 +9,8 @@ smallest wins.
 The automata are fitted on a bounded sample of labelled rows (excerpts of
 ``excerpts`` documents a language).  Every text is then parsed whole: batches of
 texts lie end to end and all their blocks step through the automata together.
+Phrases that run on into the next block are then followed there, until they end
+where that block's own phrases do, so that counts depend on the text alone.
 """
 
 from __future__ import annotations
@@ -93,16 +95,53 @@ class LanguageParser:
         for i, table in enumerate(self.table):
             flat, first = table.ravel(), table[0]
             cut = np.empty((BLOCK, lanes), bool)
+            states = np.empty((BLOCK, lanes), np.uint16)
             state = np.zeros(lanes, np.uint16)
             for t in range(BLOCK):
                 byte = grid[t]
                 state = flat[state * np.int64(self.width) + byte]
                 np.equal(state, 0, out=cut[t])
                 state += first[byte] * cut[t]
+                states[t] = state
+            self._join_blocks(flat, grid, cut, states)
             upto = np.concatenate([[0], np.cumsum(cut.T.ravel()[:len(data)], dtype=np.int64)])
             counts[i] = np.diff(upto[ends], prepend=0)
         return counts * self.weights[:, None]
 
+    def _join_blocks(self, flat: np.ndarray, grid: np.ndarray, cut: np.ndarray, states: np.ndarray) -> None:
+        """Correct ``cut`` and ``states``, found with every block (column) parsed
+        from the start state, to those of one parse through all blocks."""
+        lane = np.flatnonzero(states[-1, :-1]) + 1
+        state = states[-1, lane - 1]
+        for t in range(BLOCK):
+            if not len(lane):
+                return
+            byte = grid[t, lane]
+            state = flat[state * np.int64(self.width) + byte]
+            cut[t, lane] = ended = state == 0
+            state += flat[byte] * ended
+            apart = state != states[t, lane]
+            states[t, lane] = state
+            lane, state = lane[apart], state[apart]
+        # These blocks now end in another state. Few do (text that repeats itself,
+        # as the sample does), but one can change all that follow: go byte by byte.
+        moves = memoryview(flat)
+        for before in lane.tolist():
+            state = int(states[-1, before])
+            for at in range(before + 1, grid.shape[1]):
+                old = states[:, at].tolist()
+                for t, byte in enumerate(grid[:, at].tolist()):
+                    state = moves[state * self.width + byte]
+                    cut[t, at] = ended = state == 0
+                    if ended:
+                        state = moves[byte]
+                    if state == old[t]:
+                        break
+                    states[t, at] = state
+                else:
+                    continue
+                break
+
     def best(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The language of each text and a score of 0 to 1: the winner's share
         when languages weigh in by the inverse fourth power of their phrases."""

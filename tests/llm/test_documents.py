@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from halfstar.llm import jobs
 from halfstar.llm.byte_pairs import ByteBpe, Vocabulary
 from halfstar.llm.common import hashed_sample
-from halfstar.llm.cross_parsing import LanguageModel, suffix_automaton
+from halfstar.llm.cross_parsing import LanguageModel, LanguageParser, suffix_automaton
 from halfstar.llm.line_runs import LineRuns, count_in_batches
 from halfstar.llm.phrase_index import PhraseIndex, contamination
 from halfstar.llm.repeated_spans import without_repeats
@@ -181,6 +181,24 @@ def test_automaton_accepts_exactly_the_substrings():
             assert accepts(word) == (bytes(word) in text)
 
 
+def test_phrases_do_not_depend_on_neighbouring_texts():
+    samples = {"aa": " ".join(random_words(20, 300)).encode(), "bb": b"word " * 200, "cc": b"abc"}
+    parser, draw = LanguageParser(samples), random.Random(21)
+    texts = [" ".join(draw.choices(random_words(20, 300), k=draw.randint(0, 90))) for _ in range(60)]
+    texts += ["word " * 3000, samples["aa"].decode() * 2, "wordword " * 500, "", "x"]
+
+    def phrases(sample, text):
+        count, phrase = 1, b""  # the last phrase ends with the text
+        for i in range(len(text)):
+            phrase += text[i:i + 1]
+            if phrase not in sample:
+                count, phrase = count + 1, text[i:i + 1] if text[i:i + 1] in sample else b""
+        return count
+
+    expected = [[phrases(samples[name], text.encode()) for text in texts] for name in parser.languages]
+    assert np.allclose(parser.phrases(texts) / parser.weights[:, None], expected)
+
+
 def test_languages_of_held_out_documents(spark, corpus_dir):
     truth = spark.read.parquet(f"{corpus_dir}/documents.parquet").select("doc_id", "lang")
     rows = jobs.document_languages(spark, corpus_dir).where("held_out").join(truth, "doc_id").collect()
