@@ -162,14 +162,16 @@ class LanguageModel:
         send_code(labelled.sparkSession)
         order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
         rows = labelled.where(F.col("lang").isNotNull() & (F.char_length(F.trim("text")) > 0))
-        chosen = rows.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)) \
+        chosen = rows.select("doc_id", "lang").distinct().withColumn("rank", F.row_number().over(order)) \
             .where(F.col("rank") <= excerpts).drop("rank")
         size = SAMPLE_BYTES // excerpts
         spare = F.greatest(F.char_length("text") - size, F.lit(0)) + 1
         excerpt = F.substring("text", F.pmod(F.xxhash64("doc_id", F.lit("excerpt")), spare).cast("int") + 1, F.lit(size))
         samples = defaultdict(list)
         # At most ``excerpts`` ids a language: broadcast, so that no text is shuffled.
-        for row in sorted(rows.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "doc_id", excerpt.alias("part")).collect()):
+        parts = rows.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "doc_id", excerpt.alias("part"))
+        # Rows that repeat an id count once.
+        for row in sorted(parts.groupBy("lang", "doc_id").agg(F.min("part").alias("part")).collect()):
             samples[row.lang].append(row.part.lower())
         most = min(SAMPLE_BYTES, TOTAL_BYTES // max(1, len(samples)))
         self.parser = LanguageParser({lang: "\n".join(parts).encode()[:most] for lang, parts in samples.items()})

@@ -188,8 +188,8 @@ class QualityModel:
     """Probability that a text carries label 1.
 
     ``labelled`` has the columns ``doc_id``, ``text`` and ``label`` (0 or 1);
-    rows with a null label are left out.  At most ``max_rows`` rows, the first
-    by a hash of their id, are fitted on.  With fewer than twenty rows or with
+    rows with a null label are left out and rows that repeat an id count once.
+    At most ``max_rows`` rows, the first by a hash of their id, are fitted on.  With fewer than twenty rows or with
     one label only, every text scores the share of label 1 (0.5 without rows).
     """
 
@@ -198,7 +198,8 @@ class QualityModel:
         rows = labelled.where(F.col("label").isNotNull())
         chosen = hashed_sample(rows.select("doc_id"), max_rows)
         sample = stored(rows.join(chosen, "doc_id", "left_semi")
-                        .select("doc_id", "text", F.col("label").cast("double").alias("label")), "quality-sample")
+                        .groupBy("doc_id").agg(F.min(F.struct("text", F.col("label").cast("double").alias("label"))).alias("row"))
+                        .select("doc_id", "row.text", "row.label"), "quality-sample")
 
         def sums(batches):
             total = np.zeros((WORDS, SIZE))

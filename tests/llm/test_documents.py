@@ -225,6 +225,16 @@ def test_quality_separates_made_up_noise(spark, odd_documents):
     assert odd_documents.select(QualityModel(labelled.where("label = 7")).score(F.col("text")).alias("p")).distinct().collect()[0].p == 0.5
 
 
+def test_models_learn_from_repeated_ids_once(spark):
+    rows = [(i, " ".join(random_words(30 + i, 20)), "xx", i % 2) for i in range(40)]
+    once = spark.createDataFrame(rows, "doc_id long, text string, lang string, label int")
+    often = once.unionByName(once.where("doc_id = 3").crossJoin(spark.range(100)).drop("id"))
+    first, second = (LanguageModel(docs).parser for docs in (once, often))
+    assert np.array_equal(first.table, second.table) and first.weights == second.weights
+    first, second = (QualityModel(docs).network for docs in (once, often))
+    assert np.allclose(first.mean, second.mean) and first.share == second.share == 0.5
+
+
 # repeated passages
 
 def test_repeated_bytes_match_brute_force(spark):
