@@ -6,18 +6,23 @@ counts and digests instead of whole texts; the operators return the texts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.byte_pairs import ByteBpe
-from halfstar.llm.common import corpus_table
+from halfstar.llm.common import corpus_table, stored
 from halfstar.llm.cross_parsing import LanguageModel
 from halfstar.llm.line_runs import count_in_batches
+from halfstar.llm.part_codes import learn_codebooks
+from halfstar.llm.personal_data import KINDS, personal_data
 from halfstar.llm.phrase_index import contamination
 from halfstar.llm.projections import near_vectors
 from halfstar.llm.repeated_spans import without_repeats
 from halfstar.llm.shingle_join import near_duplicates
 from halfstar.llm.site_style import main_text
+from halfstar.llm.token_alignment import aligned_tokens, rated_links
 from halfstar.llm.url_verdicts import url_verdicts
 from halfstar.llm.word_vectors import QualityModel
 
@@ -111,3 +116,46 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     return main_text(corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")) \
         .select("row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, card and phone numbers in every document: how
+    many stand there plainly, and where all are, disguised ones included."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", personal_data(spark, F.col("text")).alias("found"))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(spans: Column, kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = F.filter("found", lambda s: ~s["disguised"])
+    return docs.select("doc_id", *[count(plain, kind) for kind in KINDS], F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
+
+
+def aligned_vocabularies(spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None) -> DataFrame:
+    """Align two tokenizers' tokens of every document, and count how many of its
+    links are the usual ones of the whole corpus."""
+    docs = corpus_table(spark, data_dir, "documents") \
+        .select("doc_id", aligned_tokens(spark, F.col("text"), a_file, b_file).alias("t"))
+    aligned = stored(docs.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "t.n_a", "t.n_b", "t.n_groups", "t.n_links", "t.pairs",
+        F.when(F.col("t.n_links") > 0, F.sha2("t.groups", 256)).otherwise("").alias("groups_sha256")), "aligned-tokens")
+    _, rated = rated_links(aligned, "row", "pairs")
+    none = F.lit(0).cast("long")
+    return aligned.drop("pairs").join(rated, "row", "left") \
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", none).alias("n_best"),
+                F.coalesce("count_sum", none).alias("count_sum"), "groups_sha256")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 16 bytes by codebooks learned from all of them,
+    and sum what is lost by label."""
+    vectors = corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = learn_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    coded = stored(vectors.select("vec_id", "label", books.encode(F.col("embedding")).alias("c"))
+                   .select("vec_id", "label", "c.code", "c.error"), "vector-codes").where(F.col("code").isNotNull())
+    by_label = stored(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))) \
+        .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
