@@ -271,6 +271,29 @@ class ByteBpe:
 
         return encoded(text)
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """A struct of each text's ``ids`` and the ``decoded`` bytes they stand for.
+
+        One Python step does both, so a task keeps one worker and one vocabulary,
+        and the ids of a text don't travel back to be decoded."""
+        ranks = self._ranks
+
+        @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+        def both(texts: pa.Array) -> pa.Array:
+            vocabulary = loaded(ranks)
+            parts = [pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.binary())]))]
+            for group in groups(t.as_py() or "" for t in texts):
+                ids, counts = vocabulary.encode(group)
+                data, at = vocabulary.decode(ids)
+                bounds = np.concatenate([[0], np.cumsum(counts)])
+                byte_bounds = np.append(at, len(data))[bounds].astype(np.int32)
+                decoded = pa.Array.from_buffers(pa.binary(), len(group), [None, pa.py_buffer(byte_bounds), pa.py_buffer(data)])
+                parts.append(pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)), decoded], ["ids", "decoded"]))
+            return pa.concat_arrays(parts)
+
+        return both(text)
+
     def decode(self, ids: Column) -> Column:
         """The bytes that ``ids`` stand for; none for null."""
         ranks = self._ranks

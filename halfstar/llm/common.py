@@ -82,13 +82,13 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def groups(texts: Iterable[str]) -> Iterator[list[str]]:
-    """``texts`` in order, in lists of about ``GROUP_CHARS`` characters."""
+def groups(texts: Iterable[str], chars: int = GROUP_CHARS) -> Iterator[list[str]]:
+    """``texts`` in order, in lists of about ``chars`` characters."""
     group, size = [], 0
     for text in texts:
         group.append(text)
         size += len(text)
-        if size >= GROUP_CHARS:
+        if size >= chars:
             yield group
             group, size = [], 0
     if group:

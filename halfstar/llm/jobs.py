@@ -50,11 +50,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode every document with a byte-pair vocabulary and decode it again."""
     bpe = ByteBpe(spark, rank_file)
-    docs = corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", bpe.encode(F.col("text"))["ids"].alias("ids")) \
-        .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    return corpus_table(spark, data_dir, "documents").select("doc_id", bpe.encode_and_decode(F.col("text")).alias("t")) \
+        .select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"),
+                F.sha2(F.array_join(F.col("t.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                F.sha2("t.decoded", 256).alias("decoded_sha256"))
 
 
 def _fold(folds: int) -> Column:
@@ -136,14 +135,13 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_vocabularies(spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None) -> DataFrame:
     """Align two tokenizers' tokens of every document, and count how many of its
     links are the usual ones of the whole corpus."""
-    docs = corpus_table(spark, data_dir, "documents") \
-        .select("doc_id", aligned_tokens(spark, F.col("text"), a_file, b_file).alias("t"))
-    aligned = stored(docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "t.n_a", "t.n_b", "t.n_groups", "t.n_links", "t.pairs",
-        F.when(F.col("t.n_links") > 0, F.sha2("t.groups", 256)).otherwise("").alias("groups_sha256")), "aligned-tokens")
-    _, rated = rated_links(aligned, "row", "pairs")
+    found = aligned_tokens(corpus_table(spark, data_dir, "documents").select("doc_id", "text"), "text", a_file, b_file)
+    digest = F.when(F.col("n_links") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(found.select(F.monotonically_increasing_id().alias("at"), "row.doc_id", "n_a", "n_b", "n_groups", "n_links",
+                                  digest.alias("groups_sha256"), "pairs"), "aligned-tokens")
+    _, rated = rated_links(aligned, "at", "pairs")
     none = F.lit(0).cast("long")
-    return aligned.drop("pairs").join(rated, "row", "left") \
+    return aligned.drop("pairs").join(rated, "at", "left") \
         .select("doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", none).alias("n_best"),
                 F.coalesce("count_sum", none).alias("count_sum"), "groups_sha256")
 

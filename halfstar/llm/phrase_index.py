@@ -4,7 +4,8 @@ The index stores where the *test terms* (words that the searched items hold)
 occur: ``(term, document, position)``.  A phrase is found by taking the
 positions of its rarest term, shifting them by the term's offset in the phrase,
 and intersecting them with the shifted positions of its next rarest term.  What
-is left is compared with the document's own words, so results are exact.
+is left is compared with the document's own words, so results are exact.  A phrase
+that stands in many items, or many times in one, is searched once.
 
 Everything is a DataFrame expression.  Common words are only counted (one row
 per task and word before the shuffle); only positions of rare terms are joined.
@@ -49,27 +50,32 @@ class PhraseIndex:
         self.postings = stored(
             self.docs.select("doc", F.posexplode(words(F.col("body"))).alias("pos", "term"))
             .join(self.terms, "term").select("term_id", "doc", "pos"), "postings")
-        self.anchors = stored(self._anchors(), "phrase-anchors")
+        self.phrases = stored(self._phrases().withColumn("phrase", F.monotonically_increasing_id()), "phrases")
 
-    def _anchors(self) -> DataFrame:
-        """For each phrase its two rarest terms and their offsets in the item."""
+    def _phrases(self) -> DataFrame:
+        """Each distinct phrase once: its ``words``, the ``items`` that hold it, and its
+        two rarest terms with their places in it.  Phrases with a word that no
+        document holds are left out."""
         counts = self.postings.groupBy("term_id").agg(F.count("*").alias("n"))
         known = self.items.select("item", F.posexplode("item_words").alias("at", "term")) \
-            .join(self.terms, "term").join(counts, "term_id") \
-            .groupBy("item").agg(F.collect_list(F.struct("n", "at", "term_id")).alias("known"))
+            .join(self.terms, "term").join(counts, "term_id", "left") \
+            .groupBy("item").agg(F.array_sort(F.collect_list(F.struct("at", "n", "term_id"))).alias("known"))
         size = F.size("item_words")
         length = F.least(size, F.lit(self.window))
-        # A word that no document holds has no count and rules out the phrases around it.
-        rarest = F.transform(
-            F.sequence(F.lit(0), size - length),
-            lambda start: let(
-                F.filter("known", lambda w: (w["at"] >= start) & (w["at"] < start + length)),
-                lambda inside: F.when(F.size(inside) == length, F.slice(F.array_sort(inside), 1, 2))))
-        return self.items.join(known, "item") \
-            .select("item", F.explode(rarest).alias("best")).where(F.col("best").isNotNull()) \
-            .select("item", F.col("best")[0].alias("first"), F.element_at("best", -1).alias("second")) \
-            .select("item", F.col("first.at").alias("at1"), F.col("first.term_id").alias("term1"),
-                    F.col("second.at").alias("at2"), F.col("second.term_id").alias("term2")).distinct()
+
+        def rarest(start: Column) -> Column:
+            return F.slice(F.array_sort(F.transform(F.slice("known", start + 1, length), lambda w: F.struct(
+                w["n"].alias("n"), (w["at"] - start).alias("at"), w["term_id"].alias("term_id")))), 1, 2)
+
+        found = F.transform(F.sequence(F.lit(0), size - length), lambda start: F.when(
+            F.forall(F.slice("known", start + 1, length), lambda w: w["n"].isNotNull()),
+            F.struct(F.slice("item_words", start + 1, length).alias("words"), rarest(start).alias("best"))))
+        return self.items.join(known, "item").select(F.struct("item_id").alias("item"), F.explode(found).alias("found")) \
+            .where(F.col("found").isNotNull()) \
+            .groupBy("found.words").agg(F.min("found.best").alias("best"), F.collect_set("item").alias("items")) \
+            .withColumns({"first": F.col("best")[0], "second": F.element_at("best", -1)}) \
+            .select("words", "items", F.col("first.at").alias("at1"), F.col("first.term_id").alias("term1"),
+                    F.col("second.at").alias("at2"), F.col("second.term_id").alias("term2"))
 
     def near(self, first: str, second: str, within: int) -> DataFrame:
         """Places where two words of the items stand at most ``within`` words
@@ -85,37 +91,35 @@ class PhraseIndex:
             .select(F.col("doc").alias(self.id_col), "first_pos", "second_pos")
 
     def _alignments(self) -> DataFrame:
-        """Per document the items that may occur in it, each with the shift from
-        item to document positions on which two of its rare terms agree."""
-        rare = self.anchors.select(F.explode(F.array("term1", "term2")).alias("term_id")).distinct()
+        """Per document the phrases that may occur in it, each with the starts on
+        which its two rarest terms agree."""
+        rare = self.phrases.select(F.explode(F.array("term1", "term2")).alias("term_id")).distinct()
         places = stored(self.postings.join(rare, "term_id", "left_semi"), "rare-postings")
-        first = places.join(self.anchors, F.col("term_id") == F.col("term1")) \
-            .select("doc", "item", (F.col("pos") - F.col("at1")).alias("shift"),
-                    F.col("term2").alias("term_id"), (F.col("pos") - F.col("at1") + F.col("at2")).alias("pos"))
-        return first.join(places, ["doc", "term_id", "pos"], "left_semi") \
-            .select("doc", "item", "shift").distinct().join(self.items, "item") \
-            .groupBy("doc").agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("found"))
+        start = F.col("pos") - F.col("at1")
+        first = places.join(self.phrases, F.col("term_id") == F.col("term1")) \
+            .select("doc", "phrase", start.alias("start"), F.col("term2").alias("term_id"), (start + F.col("at2")).alias("pos"))
+        starts = stored(first.where(F.col("start") >= 0).join(places, ["doc", "term_id", "pos"], "left_semi")
+                        .groupBy("doc", "phrase").agg(F.collect_set("start").alias("starts")), "phrase-starts")
+        return starts.join(self.phrases.select("phrase", "words", "items"), "phrase") \
+            .groupBy("doc").agg(F.collect_list(F.struct("items", "words", "starts")).alias("found"))
 
     def matches(self) -> DataFrame:
         """Every document with the phrases found in it.
 
-        Returns a row per input row: its id, ``n_words`` and ``phrases``, an
-        array of ``(item_id, start, length)`` in word positions, empty if none.
-        Nothing is found in documents with a null id.
+        Returns a row per input row: its id, ``n_words`` and ``phrases``, an array
+        with one entry for each distinct phrase: the ``items`` that hold it, its
+        ``length`` and all its ``starts`` in the document, counted in words.  It is
+        empty if nothing is found, as in documents with a null id.
         """
-        def starts(doc_words: Column, hit: Column) -> Column:
-            length = F.least(F.size(hit["item_words"]), F.lit(self.window))
-            low = F.greatest(F.lit(0), -hit["shift"])
-            high = F.least(F.size(hit["item_words"]), F.size(doc_words) - hit["shift"]) - length
-            equal = F.filter(F.sequence(low, F.greatest(low, high)), lambda s: (s <= high) & (
-                F.slice(doc_words, s + hit["shift"] + 1, length) == F.slice(hit["item_words"], s + 1, length)))
-            return F.transform(equal, lambda s: F.struct(
-                hit["item_id"].alias("item_id"), (s + hit["shift"]).alias("start"), length.alias("length")))
+        def confirmed(doc_words: Column, hit: Column) -> Column:
+            length = F.size(hit["words"])
+            return F.struct(hit["items"].alias("items"), length.alias("length"), F.array_sort(F.filter(
+                hit["starts"], lambda s: F.slice(doc_words, s + 1, length) == hit["words"])).alias("starts"))
 
         body_hash = F.xxhash64("body").alias("body_hash")
         found = self.docs.join(self._alignments(), "doc") \
-            .select("doc", body_hash, let(words(F.col("body")), lambda w: F.flatten(
-                F.transform("found", lambda hit: starts(w, hit)))).alias("phrases")) \
+            .select("doc", body_hash, let(words(F.col("body")), lambda w: F.filter(
+                F.transform("found", lambda hit: confirmed(w, hit)), lambda p: F.size(p["starts"]) > 0)).alias("phrases")) \
             .where(F.size("phrases") > 0).dropDuplicates(["doc", "body_hash"])
         none = F.array().cast(found.schema["phrases"].dataType)
         return self.docs.select("doc", body_hash, F.size(words(F.col("body"))).cast("long").alias("n_words")) \
@@ -143,6 +147,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, share: fl
     strings) and ``contaminated``: words are hit, and ``share`` of all or more.
     """
     found = PhraseIndex(docs, items, window, **columns).matches()
-    return found.withColumn("n_hit", covered(F.col("phrases"))) \
-        .withColumn("items", F.array_sort(F.array_distinct(F.transform("phrases", lambda p: p["item_id"].cast("string"))))) \
+    spans = F.flatten(F.transform("phrases", lambda p: F.transform(
+        p["starts"], lambda s: F.struct(s.alias("start"), p["length"].alias("length")))))
+    names = F.flatten(F.transform("phrases", lambda p: F.transform(p["items"], lambda i: i["item_id"].cast("string"))))
+    return found.withColumn("n_hit", covered(spans)).withColumn("items", F.array_sort(F.array_distinct(names))) \
         .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * round(1 / share) >= F.col("n_words")))

@@ -14,18 +14,22 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from halfstar.llm.common import groups, send_code, stored
 
 # Pairs that hold at least this share of all links are sent to every executor:
 # by their share there are at most 500,000 of them, whatever the corpus.
 COMMON_SHARE = 1 / 500_000
+# So many characters are tokenized at a time: tokens take some hundred times more memory.
+GROUP_CHARS = 200_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -162,22 +166,22 @@ def _loaded(files) -> TokenizerPair:
     return _PAIRS[id(data)]
 
 
-ALIGNED = pa.struct([(n, pa.int64()) for n in ("n_a", "n_b", "n_groups", "n_links")] + [
-    ("groups", pa.string()), ("pairs", pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("links", pa.int64())])))])
+PAIRS = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("links", pa.int64())]))
 
 
-def aligned_tokens(spark: SparkSession, text: Column, a_file: str | None = None, b_file: str | None = None) -> Column:
+def aligned_tokens(docs: DataFrame, text_col: str = "text", a_file: str | None = None, b_file: str | None = None) -> DataFrame:
     """Both tokenizers' tokens of each text, aligned.
 
-    A reads a blank and the text; B adds the blank itself.  Returns ``n_a`` and
-    ``n_b`` tokens, ``n_groups``, ``n_links``, the ``groups`` as text
-    (``a1,a2|b1;a3|b2,b3``) and the distinct linked ``pairs`` of ids with their
-    numbers of links.  Null and empty texts, and those that a tokenizer changes,
-    have no tokens: all numbers are 0.
+    A reads a blank and the text; B adds the blank itself.  Returns ``row`` (the
+    other input columns), ``n_a`` and ``n_b`` tokens, ``n_groups``, ``n_links``, the
+    ``groups`` as text (``a1,a2|b1;a3|b2,b3``) and the distinct linked ``pairs`` of ids
+    with their numbers of links.  Null and empty texts, and those that a tokenizer
+    changes, have no tokens: all numbers are 0.  Repeated rows stay.
 
     The files are read on the machine that plans the job and broadcast (2 MB); by
     default they are looked up in the folder that TOKENIZER_DIR names.
     """
+    spark = docs.sparkSession
     send_code(spark)
     data = []
     for path, name in ((a_file, "byte_bpe_50k.json"), (b_file, "piece_bpe_32k.model")):
@@ -185,22 +189,25 @@ def aligned_tokens(spark: SparkSession, text: Column, a_file: str | None = None,
             data.append(source.read())
     files = spark.sparkContext.broadcast(tuple(data))
 
-    @F.arrow_udf("struct<n_a:long,n_b:long,n_groups:long,n_links:long,groups:string,"
-                 "pairs:array<struct<a:int,b:int,links:long>>>")
-    def aligned(texts: pa.Array) -> pa.Array:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = _loaded(files)
-        parts = [pa.array([], ALIGNED)]
-        for group in groups(t.as_py() or "" for t in texts):
-            found = tokenizers.align(group)
-            pairs = pa.StructArray.from_arrays([pa.array(found.a, pa.int32()), pa.array(found.b, pa.int32()), pa.array(found.links)],
-                                               ["a", "b", "links"])
-            bounds = pa.array(np.concatenate([[0], np.cumsum(found.n_pairs)]), pa.int32())
-            parts.append(pa.StructArray.from_arrays(
-                [*map(pa.array, found[:4]), pa.array(found.groups, pa.string()), pa.ListArray.from_arrays(bounds, pairs)],
-                [field.name for field in ALIGNED]))
-        return pa.concat_arrays(parts)
-
-    return aligned(text)
+        for batch in batches:
+            at = 0
+            for texts in groups((t.as_py() or "" for t in batch["text"]), GROUP_CHARS):
+                found = tokenizers.align(texts)
+                pairs = pa.StructArray.from_arrays([pa.array(found.a, pa.int32()), pa.array(found.b, pa.int32()),
+                                                    pa.array(found.links)], fields=list(PAIRS.value_type))
+                bounds = pa.array(np.concatenate([[0], np.cumsum(found.n_pairs)]), pa.int32())
+                yield pa.record_batch([batch["row"].slice(at, len(texts)), *map(pa.array, found[:4]), pa.array(found.groups, pa.string()),
+                                       pa.ListArray.from_arrays(bounds, pairs)],
+                                      names=["row", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs"])
+                at += len(texts)
+
+    rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col] or [F.lit(None).cast("int").alias("none")]
+    rows = docs.select(F.struct(*rest).alias("row"), F.col(text_col).alias("text"))
+    found = T.StructType.fromDDL("n_a long, n_b long, n_groups long, n_links long, groups string, "
+                                 "pairs array<struct<a:int,b:int,links:long>>")
+    return rows.mapInArrow(aligned, T.StructType([rows.schema["row"], *found.fields]))
 
 
 def rated_links(aligned: DataFrame, row: str, pairs: str, common_share: float = COMMON_SHARE) -> tuple[DataFrame, DataFrame]:

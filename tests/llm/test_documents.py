@@ -86,7 +86,7 @@ def test_phrases_match_brute_force(spark):
     texts += [f"{texts[0]} {items[0][1].upper()}! {texts[1]}", items[1][1], " ".join(items[0][1].split()[3:17]), items[2][1] * 2]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     index = PhraseIndex(docs, spark.createDataFrame(items, "item_id long, text string"))
-    found = {r.doc_id: {(p.item_id, p.start) for p in r.phrases} for r in index.matches().collect()}
+    found = {r.doc_id: {(i.item_id, start) for p in r.phrases for i in p['items'] for start in p.starts} for r in index.matches().collect()}
     for doc, text in enumerate(texts):
         tokens, expected = re.findall("[a-z]+", text.lower()), set()
         for item, phrase in items[:4]:
@@ -119,6 +119,13 @@ def test_phrases_of_odd_rows(spark, odd_documents, no_documents):
     assert contamination(odd_documents, items.where("item_id = 5")).where("contaminated").count() == 0
 
 
+def test_long_repetitive_texts_and_items(spark):
+    docs = spark.createDataFrame([(1, "word " * 1_000_000), (2, "word " * 12)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "word " * 100), (2, "word " * 50_000), (3, "word " * 12)], "item_id long, text string")
+    found = contamination(docs, items).orderBy("doc_id").drop("phrases").collect()
+    assert [(r.n_words, r.n_hit, r["items"]) for r in found] == [(1_000_000, 1_000_000, ["1", "2", "3"]), (12, 12, ["3"])]
+
+
 # byte pairs
 
 def test_pieces_and_merges_equal_the_pattern():
@@ -146,6 +153,14 @@ def test_encoding_round_trip_with_offsets(spark, odd_documents, no_documents):
     assert no_documents.select(bpe.encode(F.col("text"))).count() == 0
 
 
+def test_encoding_and_decoding_in_one_step(spark, odd_documents, no_documents):
+    docs = odd_documents.select("text").unionByName(spark.range(40).selectExpr("repeat(concat('né ', id), 40000) AS text"))
+    bpe = ByteBpe(spark)
+    rows = docs.select("text", bpe.encode_and_decode(F.col("text")).alias("t"), bpe.encode(F.col("text"))["ids"].alias("ids")).collect()
+    assert len(rows) == 48 and all(r.t.ids == r.ids and r.t.decoded.decode() == (r.text or "") for r in rows)
+    assert no_documents.select(bpe.encode_and_decode(F.col("text"))).count() == 0
+
+
 def test_encoded_rows_stay_in_order_over_several_groups(spark):
     docs = spark.range(0, 40, 1, 1).selectExpr("id", "repeat(concat(id, ' été '), if(id % 4 = 3, 0, 50000)) AS text")
     bpe = ByteBpe(spark, RANK_FILE)

@@ -5,7 +5,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from halfstar.llm import jobs
 from halfstar.llm.common import stored
@@ -71,12 +70,13 @@ def test_alignment_matches_all_pairs(spark, scratch, tokens):
 
 def test_common_and_rare_pairs_are_rated_alike(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "row long, text string")
-    aligned = stored(docs.select("row", aligned_tokens(spark, F.col("text")).alias("t")).select("row", "t.pairs"), "tested-pairs")
+    aligned = stored(aligned_tokens(docs).select("row.row", "pairs"), "tested-pairs")
     ways = [rated_links(aligned, "row", "pairs", share)[1].orderBy("row").collect() for share in (0.0, 0.005, 2.0)]
     assert ways[0] == ways[1] == ways[2] and len(ways[0]) == len(TEXTS)
 
 
 def test_empty_table_and_clashing_columns(spark, tokens):
     docs = spark.createDataFrame([(1, "x", "y", "z")], "row long, text string, pairs string, a string")
-    assert docs.select("*", aligned_tokens(spark, F.col("text")).alias("t")).first().t.groups == _brute(*tokens("x"))[0]
-    assert docs.where("row < 0").select(aligned_tokens(spark, F.col("text"))).count() == 0
+    assert aligned_tokens(docs).first().groups == _brute(*tokens("x"))[0]
+    assert aligned_tokens(docs.where("row < 0")).count() == 0
+    assert aligned_tokens(docs.select("text")).first().n_a == 1
