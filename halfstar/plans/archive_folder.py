@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar import session
+from halfstar.operators.numbering import numbered
 from halfstar.plans import model_jobs
 from halfstar.plans.archives import archive_quarantine, merge_catalogue
 from halfstar.plans.data import RatingData
@@ -14,16 +15,16 @@ from halfstar.sources import rating_lines as rl
 
 
 def read_archive_folder(spark: SparkSession, folder: str, received: DataFrame | None = None) -> DataFrame:
-    """The zip files under ``folder``, nested folders included: ``archive_name``
-    (path below the folder), ``received_at`` and ``content``.
+    """The zip files under ``folder``, whatever their ending, nested folders included:
+    ``archive_name`` (the path below the folder), ``received_at`` and ``content``.
 
     ``received`` may give arrival times (``archive_name``, ``received_at``);
     without it, or for files it doesn't name, the file's own time counts.
     """
-    folder = folder.rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", "*.zip").load(folder) \
-        .select(F.substring_index("path", f"/{folder.rsplit('/', 1)[-1]}/", -1).alias("archive_name"),
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder) \
+        .select(F.substring("path", F.lit(len(root.rstrip("/")) + 2), F.length("path")).alias("archive_name"),
                 F.col("modificationTime").alias("file_time"), "content")
     if received is None:
         return files.withColumnRenamed("file_time", "received_at")
@@ -31,21 +32,6 @@ def read_archive_folder(spark: SparkSession, folder: str, received: DataFrame |
         .select("archive_name", F.coalesce("received_at", "file_time").alias("received_at"), "content")
 
 
-def numbered(rows: DataFrame, name: str, order: list[str], spark: SparkSession) -> DataFrame:
-    """``rows`` with ``name`` = 1, 2, 3, ... in ``order``, without one task that
-    sees all rows: they are sorted in ranges, and each range starts where the
-    ranges before it end."""
-    folder = session.fresh_folder(spark, "numbered")
-    rows.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).write.parquet(folder)
-    placed = spark.read.parquet(folder).withColumn("_range", F.shiftright("_at", 33))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("_range").agg(F.count("*").alias("_n")) \
-        .withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return placed.join(F.broadcast(starts), "_range") \
-        .withColumn(name, F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1) \
-        .drop("_at", "_range", "_start")
-
-
 def build_rating_tables(archives: DataFrame, catalogue: DataFrame) -> str:
     """Write ``ratings``, ``titles`` and ``quarantine`` tables from ``archives``
     (``archive_name``, ``received_at``, ``content``) and return their folder.
@@ -67,7 +53,7 @@ def build_rating_tables(archives: DataFrame, catalogue: DataFrame) -> str:
         .agg(F.min(place).alias("first"), F.max(F.struct(place.alias("at"), F.col("rating").alias("rating"))).alias("last")) \
         .select("user_id", "item_id", F.col("last.rating").alias("rating"), "rated_at",
                 F.col("last.at.received_at").alias("received_at"), "first")
-    numbered(events, "rating_id", ["first"], spark) \
+    numbered(events, "rating_id", ["first"]) \
         .select("rating_id", "user_id", "item_id", "rating", "rated_at", "received_at").write.parquet(f"{out}/ratings.parquet")
     updates = arc.parse_title_lines(arc.chosen_member_lines(scan, "movies.dat")).join(times, "archive_name")
     merge_catalogue(catalogue, updates).select("item_id", "title", "genres").write.parquet(f"{out}/titles.parquet")

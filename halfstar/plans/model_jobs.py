@@ -459,7 +459,7 @@ FROM val_scored GROUP BY rating
 """
 
 
-def _support_bucket(n: F.Column) -> F.Column:
+def support_bucket(n: F.Column) -> F.Column:
     return (F.when(n == 0, "0").when(n == 1, "1").when(n <= 4, "2-4").when(n <= 9, "5-9")
             .when(n <= 19, "10-19").otherwise("20+"))
 
@@ -473,7 +473,7 @@ def rmse_by_cell_support(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = (F.lit(stats.mu) + F.col("b_item") + user_effect_expr(FINAL_LAM_USER)
             + cell_effect_expr(FINAL_LAM_USER, FINAL_LAM_UG))
     scored = att.withColumn("prediction", pred).withColumn("residual", F.col("rating") - pred)
-    return (scored.groupBy(_support_bucket(F.col("cell_n")).alias("support_bucket"))
+    return (scored.groupBy(support_bucket(F.col("cell_n")).alias("support_bucket"))
             .agg(F.count(F.lit(1)).alias("n"), rmse("rating", "prediction").alias("rmse"),
                  F.avg("residual").alias("mean_residual")))
 

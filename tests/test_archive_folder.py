@@ -8,7 +8,7 @@ import pytest
 
 from conftest import data_dir
 from halfstar.operators.model import fit_statistics
-from halfstar.plans.archive_folder import load_archive_folder, train_from_archives
+from halfstar.plans.archive_folder import load_archive_folder, read_archive_folder, train_from_archives
 from halfstar.plans.backtest import backtest_by_year
 from halfstar.plans.data import RatingData
 from halfstar.sources import tables
@@ -58,3 +58,13 @@ def test_backtest_of_the_last_year(spark):
     assert (last.n_train, last.n_test) == (train.count(), len(scored))
     assert last.rmse == pytest.approx((((scored.rating - scored.prediction) ** 2).mean()) ** 0.5)
     assert last.n_new_item == test.join(train, "item_id", "left_anti").count()
+
+
+def test_archives_of_nested_folders_keep_their_own_names(spark, scratch):
+    names = ["x.zip", "drops/x.zip", "drops/drops/x.zip", "drops/y.archive"]
+    for name in names:
+        os.makedirs(os.path.dirname(f"{scratch}/drops/{name}"), exist_ok=True)
+        with zipfile.ZipFile(f"{scratch}/drops/{name}", "w") as archive:
+            archive.writestr("d/ratings.dat", name)
+    for folder in (f"{scratch}/drops", f"file://{scratch}/drops/"):
+        assert sorted(r.archive_name for r in read_archive_folder(spark, folder).collect()) == sorted(names)
