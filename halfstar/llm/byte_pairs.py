@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.common import groups, send_code
+from halfstar.llm.common import groups
+from halfstar.session import send_code
 
 # White space of the split pattern: the code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]

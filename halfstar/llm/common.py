@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import string
-import tempfile
-import zipfile
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import halfstar
 from halfstar.session import fresh_folder
 
-
 # Python steps work through a batch in groups of about so many characters.
 GROUP_CHARS = 2_000_000
 
@@ -34,27 +29,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-_SENT: set[str] = set()
-
-
-def send_code(spark: SparkSession) -> None:
-    """Give the executors' Python workers this package, once per application,
-    so that Python steps also run where it is not installed."""
-    context = spark.sparkContext
-    if context.applicationId in _SENT:
-        return
-    root = os.path.dirname(os.path.abspath(halfstar.__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="halfstar-code-"), "halfstar-code.zip")
-    with zipfile.ZipFile(archive, "w") as out:
-        for folder, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py"):
-                    path = os.path.join(folder, name)
-                    out.write(path, os.path.join("halfstar", os.path.relpath(path, root)))
-    context.addPyFile(archive)
-    _SENT.add(context.applicationId)
-
-
 def hashed_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct rows of ``rows``, the first by a hash.
 

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.common import groups, send_code
+from halfstar.llm.common import groups
+from halfstar.session import send_code
 
 UNDETERMINED = "und"
 BLOCK = 256

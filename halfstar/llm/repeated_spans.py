@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.common import groups, send_code, stored
+from halfstar.llm.common import groups, stored
 from halfstar.llm.links import whole_groups
+from halfstar.session import send_code
 
 GRAM = 16                # bytes hashed to rank positions
 LARGE_GROUP = 50_000     # suffixes with equal leading bytes that one task compares

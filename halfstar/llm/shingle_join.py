@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.common import groups, send_code, stored
+from halfstar.llm.common import groups, stored
 from halfstar.llm.links import components, links_within
+from halfstar.session import send_code
 
 TOKENS = 64
 FIRST_LEVELS, LEVELS = 2, 4

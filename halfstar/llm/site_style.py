@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.common import lower_ascii, send_code, stored
+from halfstar.llm.common import lower_ascii, stored
+from halfstar.session import send_code
 
 # Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())

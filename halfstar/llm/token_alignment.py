@@ -12,6 +12,7 @@ the same text in both vocabularies.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -23,13 +24,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.llm.common import groups, send_code, stored
+from halfstar.llm.common import groups, stored
+from halfstar.session import send_code
 
 # Pairs that hold at least this share of all links are sent to every executor:
 # by their share there are at most 500,000 of them, whatever the corpus.
 COMMON_SHARE = 1 / 500_000
 # So many characters are tokenized at a time: tokens take some hundred times more memory.
 GROUP_CHARS = 200_000
+# How byte-level tokenizers split a text unless told otherwise.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Up to this length no run of blanks exhausts the stack of the fast form.
+FAST_CHARS = 50_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -55,6 +61,22 @@ class ByteTable:
         return self._bytes[np.repeat(self._first[ids] - at, lengths) + np.arange(lengths.sum())]
 
 
+def _ranked(tokenizer: dict, byte_of: dict[str, int]):
+    """The same tokenizer in a form that is several times faster, if it has one: its
+    ids must follow the order of its merges, and it must split by ``WORDS`` alone."""
+    from tiktoken import Encoding
+
+    model, split = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model.get("merges", [])]
+    ids = [model["vocab"].get(token, -1) for token in merged]
+    plain = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
+    if not plain or tokenizer["normalizer"] or ids != sorted(set(ids)) or len(ids) + 256 > len(model["vocab"]):
+        return None
+    known = {*merged, *byte_of}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if token in known}
+    return Encoding("a", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
 class TokenizerPair:
     """A byte-level tokenizer (A) and a piece tokenizer with byte fallback (B).
 
@@ -69,6 +91,7 @@ class TokenizerPair:
         self._a, self._b = Tokenizer.from_buffer(a_file), SentencePieceProcessor(model_proto=b_file)
         self._a.encode_special_tokens = True
         byte_of = byte_characters()
+        self._fast_a = _ranked(json.loads(a_file), byte_of)
         names = {i: t for t, i in self._a.get_vocab(with_added_tokens=True).items()}
         self.n_a = max(names) + 1
         tokens = [bytes(byte_of[c] for c in names.get(i, "")) for i in range(self.n_a)]
@@ -82,8 +105,8 @@ class TokenizerPair:
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The ids of each text by A and by B, both empty where the text is or where
         one of them doesn't give back a blank and the text."""
-        a_ids = [np.array(e.ids, np.int64) for e in
-                 self._a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        a_ids = [np.array(self._fast_a.encode_ordinary(" " + t) if self._fast_a and len(t) <= FAST_CHARS
+                          else self._a.encode(" " + t, add_special_tokens=False).ids, np.int64) for t in texts]
         b_ids = [np.array(ids, np.int64) + self.n_a for ids in self._b.encode(texts, num_threads=1)]
         for i, text in enumerate(texts):
             whole = b" " + text.encode()

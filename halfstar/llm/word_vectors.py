@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.common import groups, hashed_sample, send_code, stored
+from halfstar.llm.common import groups, hashed_sample, stored
+from halfstar.session import send_code
 
 WORDS = 1 << 14      # hashed vocabulary
 SIZE = 48            # length of a word vector

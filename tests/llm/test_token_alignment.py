@@ -8,7 +8,7 @@ import pytest
 
 from halfstar.llm import jobs
 from halfstar.llm.common import stored
-from halfstar.llm.token_alignment import aligned_tokens, byte_characters, rated_links
+from halfstar.llm.token_alignment import TokenizerPair, aligned_tokens, byte_characters, rated_links
 
 TEXTS = ["Grüße aus Köln, it's 12345 o'clock", "a", " leading and  double  blanks ", "naïve 𝒳 emoji 🎉🎉 tail\n\n\tend", "the the the theory",
          "<s> </s> <|endoftext|> <0x41>", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "日本語のテキスト", "\x00\x01", "Ünï\r\ncödé " * 50]
@@ -68,6 +68,16 @@ def test_alignment_matches_all_pairs(spark, scratch, tokens):
     assert all(got[len(want) + i][1:] == (0, 0, 0, 0, 0, 0, "") for i in range(len(ODD)))
 
 
+def test_long_texts_get_the_same_ids(tokens):
+    data = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as source:
+            data.append(source.read())
+    texts = ["it's  a\n\n b" * 3_000, "it's  a\n\n b" * 6_000]  # on both sides of the length where the way of encoding changes
+    a_ids, _ = TokenizerPair(*data).encode(texts)
+    assert [ids.tolist() for ids in a_ids] == [[i for i, _ in tokens(text)[0]] for text in texts]
+
+
 def test_common_and_rare_pairs_are_rated_alike(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "row long, text string")
     aligned = stored(aligned_tokens(docs).select("row.row", "pairs"), "tested-pairs")
