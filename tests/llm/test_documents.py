@@ -66,7 +66,21 @@ def test_runs_are_merged_and_counts_do_not_depend_on_batches(spark):
     for i in range(9):
         runs.add(docs.where(F.col("doc_id") == i))
     assert [len(level) for level in runs.levels] == [1, 0, 0, 1]
-    assert [(r.n_docs, r.last_doc) for r in runs.repeated(5).collect()] == [(9, 8)]
+    assert [r.n_docs for r in runs.repeated(5).collect()] == [9]
+    assert [r.row.doc_id for r in runs.clean(docs, 5).where("n_dropped = 0").collect()] == [0]  # the first one added
+
+
+@pytest.mark.parametrize("batches,fanout", [(1, 4), (4, 4), (7, 2)])
+def test_line_removal_matches_brute_force(spark, batches, fanout):
+    draw = random.Random(5)
+    shared = [f"{word} is the start of line number {i} of the shared ones" for i, word in enumerate(random_words(6, 12))]
+    texts = ["\n".join(draw.choices([*shared, "short", "", " \t" + shared[0].upper()], k=draw.randrange(6))) for _ in range(60)]
+    keys = [[line.strip(" \t").lower() for line in text.split("\n")] for text in texts]
+    holders = {key: [i for i, own in enumerate(keys) if key in own] for own in keys for key in own if len(key) >= 40}
+    want = {i: "\n".join(line for line, key in zip(text.split("\n"), keys[i])
+                         if len(holders.get(key, [])) < 5 or holders[key][-1] == i) for i, text in enumerate(texts)}
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(5)
+    assert {r.row.doc_id: r.kept_text for r in count_in_batches(docs, batches, fanout=fanout).clean(docs, 5).collect()} == want
 
 
 def test_line_cleaning_of_odd_rows(odd_documents, no_documents):
