@@ -6,9 +6,13 @@ from collections import defaultdict
 
 import pytest
 
+from conftest import data_dir
+from halfstar.operators.choices import fit_choices
 from halfstar.operators.model import fit_statistics
 from halfstar.operators.recommend import recommend, standings
 from halfstar.operators.similar import similar_pairs
+from halfstar.plans.data import RatingData
+from halfstar.plans.recommend import recommend_likely_films
 from halfstar.sources import tables
 
 
@@ -65,6 +69,44 @@ def test_standings_match_scoring_every_film(spark, history):
     assert {(r.user_id, r.item_id, r.n_candidates, r.n_ahead, r.n_more_rated) for r in got} == want
 
 
+def test_likely_films_follow_the_choices_of_similar_users(spark):
+    # Two circles of users, each with ten films of its own; everybody chose film 50.
+    pairs = [(u, f) for u in range(40) for f in range(20) if f % 2 == u % 2 and (u // 2 + f) % 5]
+    pairs += [(u, 50) for u in range(1, 40)] + pairs[:9] + [(77, 999)]
+    chosen = spark.createDataFrame(pairs, "user_id long, item_id long")
+    titles = spark.createDataFrame([(i, f"Film {i}", None) for i in [*range(20), 50, 60, 60]], tables.TITLES_SCHEMA)
+    model = fit_choices(chosen)
+    lists = {}
+    for r in model.likely(titles, chosen, k=3).orderBy("user_id", "rank").collect():
+        lists.setdefault(r.user_id, []).append((r.item_id, r.score))
+    assert lists[0][0][0] == 50 and len(lists[77]) == 3
+    for user in range(1, 40):
+        assert all(film % 2 == user % 2 and (user, film) not in pairs for film, _ in lists[user][:2])
+        assert [s for _, s in lists[user]] == sorted((s for _, s in lists[user]), reverse=True)
+    plain = model.likely(titles, chosen, k=30, personal=False).where("user_id = 0").orderBy("rank").collect()
+    count = defaultdict(int)
+    for _, f in set(pairs):
+        count[f] += 1
+    assert [r.item_id for r in plain] == sorted({*range(20), 50, 60} - {f for u, f in pairs if u == 0}, key=lambda f: (-count[f], f))
+    assert model.likely(titles.where("item_id < 0"), chosen).count() == 0
+
+
+def test_likely_films_find_as_many_held_out_films_as_the_most_rated(spark):
+    folder = data_dir("sf0.001")
+    data = RatingData(spark, folder)
+    found = recommend_likely_films(spark, folder)
+    dev, titles = ({tuple(r) for r in t.collect()} for t in (data.dev().select("user_id", "item_id"), data.titles().select("item_id")))
+    named = {(r.user_id, r.item_id) for r in found.collect()}
+    assert {u for u, _ in named} == {u for u, _ in dev} and not named & dev and {(i,) for _, i in named} <= titles
+    count = defaultdict(int)
+    for _, i in dev:
+        count[i] += 1
+    val = [tuple(r) for r in data.val().select("user_id", "item_id").collect() if (r.item_id,) in titles and tuple(r) not in dev]
+    ranked = sorted((i for i, in titles), key=lambda i: (-count[i], i))
+    plain = sum(i in [f for f in ranked if (u, f) not in dev][:10] for u, i in val)
+    assert sum(pair in named for pair in val) >= 0.9 * plain
+
+
 @pytest.mark.parametrize("block_films,part_rows", [(1000, 10**6), (7, 10**6), (11, 20)])
 def test_similar_films_do_not_depend_on_blocks_and_parts(spark, history, block_films, part_rows):
     rows = history[0] | {(50, 200): 3.0, (51, 200): 4.0}  # a film whose only ratings are their users' means
