@@ -1,6 +1,8 @@
 """Page, URL and vector operators, and the pipeline, on small rows."""
 
 import os
+import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -23,7 +25,7 @@ def test_blocks_of_a_page():
     <div class="cookie-notice">We use cookies</div><article><h1>Fish &amp; chips</h1><p>One <b>bold</b>
     word<br>more<p>Two<script>var a="</p>";</script><div id="comments"><p>First!</p></div><form>Mail</form></article>
     <aside>Ads</aside><footer>&copy;</footer>"""
-    assert [text for _, text in page_blocks(page)] == ["Fish & chips", "One bold word more", "Two"]
+    assert [text for _, text, _ in page_blocks(page)] == ["Fish & chips", "One bold word more", "Two"]
 
 
 @pytest.mark.parametrize("page", [
@@ -34,7 +36,46 @@ def test_blocks_of_a_page():
     '<div class="sidebar"><article>Teaser</article></div><article>{}</article>',
     '<p>{}</p><div class="related-ads"><article>Teaser</article></div><p class="cookie-notice">We use cookies</p>'])
 def test_elements_around_the_article_do_not_hide_it(page):
-    assert [text for _, text in page_blocks(page.format("The article"))] == ["The article"]
+    assert [text for _, text, _ in page_blocks(page.format("The article"))] == ["The article"]
+
+
+@pytest.mark.parametrize("html,texts", [
+    ('<main><p>One</p><div class="user-comments"><p>First!</p></div><div class="no-comments">Two</div></main>', ["One", "Two"]),
+    ("<article><p>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds</p></article>", ["So x=1 holds"]),
+    ("<article><header><h1>Title</h1><p>By us</p></header><p>One</p></article><header><h1>Site</h1></header>", ["Title", "One"])])
+def test_what_belongs_to_an_article(html, texts):
+    assert [text for _, text, _ in page_blocks(html)] == texts
+
+
+def test_memory_does_not_grow_with_the_square_of_nesting():
+    def peak(depth):
+        tracemalloc.start()
+        assert len(page_blocks("<div class=level>Text</x>" * depth)) == depth
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return used
+
+    assert peak(10_000) < 3 * peak(5_000) < 60_000_000
+
+
+def _words(draw, n):
+    return " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+
+
+@pytest.mark.parametrize("broadcast_nodes", [0, 200_000])
+def test_articles_are_found_where_no_tag_or_class_tells_them(spark, monkeypatch, broadcast_nodes):
+    # Made-up pages of plain containers: a menu, a changing notice, the article, a footer.
+    monkeypatch.setattr("halfstar.llm.site_style.BROADCAST_NODES", broadcast_nodes)
+    draw, rows, want = random.Random(5), [], {}
+    for i in range(40):
+        menu = "".join(f"<li><a href='/{i}'>{_words(draw, 1)}</a></li>" for _ in range(draw.choice([5, 6])))
+        title, parts = _words(draw, 4), [_words(draw, draw.randrange(20, 60)) for _ in range(draw.randrange(1, 9))]
+        body = f"<h1>{title}</h1>" + "".join(f"<p>{p}</p>" for p in parts)
+        rows.append((i, f"http://c.example/{i}", f"<body><div><ul>{menu}</ul></div><div>{_words(draw, 6)}</div><div>{body}</div>"
+                     f"<div>&copy; us, {_words(draw, 3)}</div></body>"))
+        want[i] = "\n".join([title, *parts])
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.row.page_id: r.text for r in found} == want
 
 
 def test_unlabelled_frame_is_found_by_the_style_tree(spark):
