@@ -165,7 +165,8 @@ class _Page(HTMLParser):
             # Unnamed parts of the body are told apart by their order.
             place = parent.parts if parent.tag == "body" and not style and tag in HOLDERS else 0
             parent.parts += tag in HOLDERS
-            node = _node(node, tag, style, place)
+            if level is None and not dropped:  # other text is never part of a node
+                node = _node(node, tag, style, place)
         self.tags[tag] += 1
         self.open.append(_Open(tag, node, dropped, level, parent.linked or tag == "a"))
 
