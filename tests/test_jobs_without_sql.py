@@ -133,3 +133,20 @@ def test_approx_top_items_bounds(spark, folder):
     assert heavy <= set(got) and not (light & set(got))
     counts = dict(zip(exact.item_id, exact.n))
     assert all(abs(n - counts[i]) <= 0.001 * total for i, n in got.items())
+
+
+def test_archived_titles_are_parsed_and_merged_into_the_catalogue(spark, scratch):
+    # made-up drops for the test: film 10 is renamed twice, film 12 is new
+    drops = [("a.zip", dt.datetime(2024, 1, 1), make_zip({"d/movies.dat": "10::First (1999)::A\n11::No genres\n"})),
+             ("b.zip", dt.datetime(2024, 2, 1), make_zip({"movies.dat": "10::Second (1999)::A|B::C\r\n12::New (2024)::C\n"})),
+             ("c.zip", dt.datetime(2024, 3, 1), b"no archive")]
+    spark.createDataFrame(drops, "archive_name string, received_at timestamp, content binary") \
+        .write.parquet(scratch + "/rating_archives.parquet")
+    spark.createDataFrame([(10, "Old (1999)", "A"), (13, "Kept (1990)", None)], "item_id long, title string, genres string") \
+        .write.parquet(scratch + "/titles.parquet")
+    parsed = {(r.archive_name, r.line_no): (r.item_id, r.title) for r in archives.parse_archive_titles(spark, scratch).collect()}
+    assert parsed == {("a.zip", 1): (10, "First (1999)"), ("a.zip", 2): (11, "No genres"),
+                      ("b.zip", 1): (10, "Second (1999)"), ("b.zip", 2): (12, "New (2024)")}
+    merged = {r.item_id: (r.title, r.source, r.updated_from) for r in archives.merge_catalogue_updates(spark, scratch).collect()}
+    assert merged == {10: ("Second (1999)", "update", "b.zip"), 11: ("No genres", "update", "a.zip"),
+                      12: ("New (2024)", "update", "b.zip"), 13: ("Kept (1990)", "catalogue", None)}
