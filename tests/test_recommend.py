@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import defaultdict
 
 import pytest
@@ -130,3 +131,13 @@ def test_similar_films_do_not_depend_on_blocks_and_parts(spark, history, block_f
     got = similar_pairs(table, 5, block_films, part_rows).collect()
     assert {(r.item_id, r["rank"]): (r.similar_item_id, r.n_common) for r in got} == want
     assert similar_pairs(table.where("user_id < 0")).count() == 0
+
+
+def test_similar_films_cost_nothing_for_films_without_common_users(spark):
+    n = 30_000
+    table = spark.range(n).selectExpr("id AS user_id", "explode(array(id, (id + 1) % 30000)) AS item_id") \
+        .selectExpr("user_id", "item_id", "IF(item_id = user_id, 1.0D, 4.0D) AS rating")
+    start = time.monotonic()
+    got = similar_pairs(table).where("abs(similarity + 0.5) < 1e-9 AND n_common = 1").count()
+    assert got == 2 * n
+    assert time.monotonic() - start < 90  # multiplying all pairs of films takes many minutes
