@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import is_half_star, release_year, cell_key
+from halfstar.session import lookup
 
 RATING_COLUMNS = ["rating_id", "user_id", "item_id", "rating", "rated_at", "received_at"]
 
@@ -64,10 +65,9 @@ def enrich(usable: DataFrame, titles: DataFrame) -> DataFrame:
 
     A left join keeps ratings of films missing from the catalogue; their
     title and genres are null.  The catalogue holds one row per film, so the
-    join never multiplies rows; AQE broadcasts it when its measured size is
-    small and otherwise shuffles both sides on ``item_id``.
+    join never multiplies rows; unless it is very large, no rating is shuffled.
     """
-    cat = titles.select("item_id", "title", "genres")
+    cat = lookup(titles.select("item_id", "title", "genres"))
     return (usable.join(cat, "item_id", "left")
             .select("rating_id", "user_id", "item_id", "rating", "rated_at",
                     "title", "genres",

@@ -53,7 +53,7 @@ class RatingData:
         def build():
             u = cleaning.usable_ratings(self.ratings())
             cat = self.titles().select("item_id", "genres")
-            return u.join(cat, "item_id", "left").select(
+            return u.join(session.lookup(cat), "item_id", "left").select(
                 "rating_id", "user_id", "item_id", "rating", "rated_at", "received_at", "genres")
         return session.materialize(self.spark, "usable", self._inputs, build)
 
@@ -62,11 +62,6 @@ class RatingData:
         u = self.usable().drop("genres", "received_at")
         return cleaning.enrich(u, self.titles())
 
-    def _saved(self, df: DataFrame, name: str) -> DataFrame:
-        folder = session.fresh_folder(self.spark, name)
-        df.write.mode("errorifexists").parquet(folder)
-        return self.spark.read.schema(df.schema).parquet(folder)
-
     # -- hold-out split ---------------------------------------------------
     def rating_cuts(self) -> list[float]:
         return split.exact_quantiles(self.usable(), "rating")
@@ -79,7 +74,7 @@ class RatingData:
         if not session.is_complete(self.spark, folder):
             drawn, _ = split.stratified_split(self.usable(), by="rating", key="rating_id",
                                               percent=HOLDOUT_PERCENT, seed=HOLDOUT_SEED)
-            labelled = split.repair_coverage(drawn, save=self._saved)
+            labelled = split.repair_coverage(drawn, save=session.stored)
             session.write_table(labelled, folder, partition_by=["split"], note="holdout")
         return session.read_table(self.spark, folder)
 
