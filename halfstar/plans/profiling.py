@@ -177,7 +177,7 @@ WHERE rating IS NULL OR rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films rated but missing from the catalogue, with how much rating they carry."""
     data = RatingData(spark, data_dir)
-    missing = data.usable().join(data.titles().select("item_id"), "item_id", "left_anti")
+    missing = data.usable().join(session.lookup(data.titles().select("item_id")), "item_id", "left_anti")
     return missing.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("n_users"),
         F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at"))

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from halfstar.operators.cleaning import enrich
+from halfstar.plans.profiling import orphan_ratings
 from halfstar.sources import tables
 
 T = dt.datetime(2020, 1, 1)
@@ -33,3 +34,11 @@ def test_titles_are_looked_up(given):
     found = enrich(*given)
     assert sorted_joins(found) == 0
     assert {(r.item_id, r.release_year) for r in found.collect()} == {(0, 1999), (1, 1999), (2, 1999), (3, None)}
+
+
+def test_missing_films_are_looked_up(given, spark, scratch):
+    for name, table in zip(("ratings", "titles"), given):
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    found = orphan_ratings(spark, scratch)
+    assert sorted_joins(found) == 0
+    assert [(r.item_id, r.n, r.n_users) for r in found.collect()] == [(3, 3, 3)]
