@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import rmse
-from halfstar.session import literal_rows
+from halfstar.session import literal_rows, lookup, stored
 
 EFFECT_COLUMNS = ["b_item", "b_user", "b_ug"]
 
@@ -81,7 +81,7 @@ class EffectStatistics:
     def model(self, lam_user: float = 0.0, lam_ug: float = 0.0) -> "AdditiveModel":
         users = self.users.select(
             "user_id", "n", (F.col("s") / (F.col("n") + F.lit(float(lam_user)))).alias("effect"))
-        b_user = users.select("user_id", F.col("effect").alias("_b_user"))
+        b_user = lookup(users.select("user_id", F.col("effect").alias("_b_user")))
         cells = (self.cells.join(b_user, "user_id", "left")
                  .select("user_id", "genres", "n",
                          ((F.col("s") - F.col("n") * F.col("_b_user"))
@@ -110,8 +110,8 @@ class EffectStatistics:
         ``cell_n``, ``cell_s`` (0 for an unseen user or cell).  Any model built
         from these statistics is then an expression over the row.
         """
-        items = self.items.select("item_id", F.col("effect").alias("_b_item"))
-        users = self.users.select("user_id", F.col("n").alias("_user_n"), F.col("s").alias("_user_s"))
+        items = lookup(self.items.select("item_id", F.col("effect").alias("_b_item")))
+        users = lookup(self.users.select("user_id", F.col("n").alias("_user_n"), F.col("s").alias("_user_s")))
         cells = self.cells.select(F.col("user_id").alias("_c_user"), F.col("genres").alias("_c_genres"),
                                   F.col("n").alias("_cell_n"), F.col("s").alias("_cell_s"))
         out = (rows.join(items, "item_id", "left")
@@ -154,17 +154,16 @@ def fit_statistics(train: DataFrame, *, checkpoint: bool = True) -> EffectStatis
     mu = float(head["mu"])
     items = (train.groupBy("item_id")
              .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("rating") - F.lit(mu)).alias("effect")))
-    if checkpoint:
-        items = items.checkpoint()
-    cells = (train.join(items.select("item_id", F.col("effect").alias("_b_item")), "item_id", "left")
+    items = stored(items, "item_statistics")
+    cells = (train.join(lookup(items.select("item_id", F.col("effect").alias("_b_item"))), "item_id", "left")
              .groupBy("user_id", "genres")
              .agg(F.count(F.lit(1)).alias("n"),
                   F.sum(F.col("rating") - F.lit(mu) - F.col("_b_item")).alias("s")))
     if checkpoint:
-        cells = cells.checkpoint()
+        cells = stored(cells, "cell_statistics")
     users = cells.groupBy("user_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     if checkpoint:
-        users = users.checkpoint()
+        users = stored(users, "user_statistics")
     return EffectStatistics(mu, int(head["n"]), items, cells, users)
 
 
@@ -185,12 +184,12 @@ class AdditiveModel:
         ``prediction`` and, when a ``rating`` column exists, ``residual``.
 
         Three left joins, one per effect; the cell join is null-safe on
-        ``genres``.  AQE picks a broadcast for effect tables measured small
-        and splits skewed join partitions otherwise; the cell table is never
-        forced to broadcast, as it can approach the size of the rows.
+        ``genres``.  Film and user effects are broadcast unless there are very
+        many, so the rows are shuffled for the cell join alone; the cell table is
+        never forced to broadcast, as it can approach the size of the rows.
         """
-        items = self.items.select("item_id", F.col("effect").alias("_b_item"))
-        users = self.users.select("user_id", F.col("effect").alias("_b_user"))
+        items = lookup(self.items.select("item_id", F.col("effect").alias("_b_item")))
+        users = lookup(self.users.select("user_id", F.col("effect").alias("_b_user")))
         cells = self.cells.select(F.col("user_id").alias("_c_user"), F.col("genres").alias("_c_genres"),
                                   F.col("effect").alias("_b_ug"))
         out = (rows.join(items, "item_id", "left")
@@ -276,13 +275,12 @@ def fit_statistics_from_counts(counts: DataFrame, *, checkpoint: bool = True) ->
     items = (counts.groupBy("item_id")
              .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("_s"))
              .select("item_id", "n", (F.col("_s") / F.col("n") - F.lit(mu)).alias("effect")))
-    if checkpoint:
-        items = items.checkpoint()
-    cells = (counts.join(items.select("item_id", F.col("effect").alias("_b_item")), "item_id")
+    items = stored(items, "item_statistics")
+    cells = (counts.join(lookup(items.select("item_id", F.col("effect").alias("_b_item"))), "item_id")
              .groupBy("user_id", "genres")
              .agg(F.sum("n").alias("n"),
                   F.sum(F.col("rating_sum") - F.col("n") * (F.lit(mu) + F.col("_b_item"))).alias("s")))
     if checkpoint:
-        cells = cells.checkpoint()
+        cells = stored(cells, "cell_statistics")
     users = cells.groupBy("user_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     return EffectStatistics(mu, int(head["n"]), items, cells, users)

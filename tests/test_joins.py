@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from halfstar.operators.cleaning import enrich
+from halfstar.operators.model import fit_statistics
 from halfstar.plans.profiling import orphan_ratings
 from halfstar.sources import tables
 
@@ -42,3 +43,10 @@ def test_missing_films_are_looked_up(given, spark, scratch):
     found = orphan_ratings(spark, scratch)
     assert sorted_joins(found) == 0
     assert [(r.item_id, r.n, r.n_users) for r in found.collect()] == [(3, 3, 3)]
+
+
+def test_only_cell_effects_are_joined_by_shuffling(given):
+    rows = enrich(*given).select("user_id", "item_id", "genres", "rating")
+    stats = fit_statistics(rows)
+    assert sorted_joins(stats.attach(rows)) == 1
+    assert sorted_joins(stats.score(rows, 5, 5)) == 1
