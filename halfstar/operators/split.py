@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import draw_hash
+from halfstar.session import lookup
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75)
 _HASH = "_draw_hash"
@@ -155,13 +156,12 @@ def repair_coverage(drawn: DataFrame, *, flag: str = "candidate",
     (given a name) and read it back: joined to saved keys, Spark can split the
     rows of a hot key over several tasks, which it can't above an aggregate.
     """
-    drawn = save(drawn, "drawn")
     kept = drawn.where(~F.col(flag))
     held = drawn.where(F.col(flag))
     unseen_cols = []
     for k in keys:
         name = k.replace("_id", "") + "_unseen"
-        seen = save(kept.select(k).distinct(), f"known-{k}").withColumn("_seen_" + k, F.lit(True))
+        seen = lookup(save(kept.select(k).distinct(), f"known-{k}")).withColumn("_seen_" + k, F.lit(True))
         held = held.join(seen, k, "left") \
             .withColumn(name, F.col("_seen_" + k).isNull()).drop("_seen_" + k)
         unseen_cols.append(name)

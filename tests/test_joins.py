@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from halfstar.operators import split
 from halfstar.operators.cleaning import enrich
 from halfstar.operators.model import fit_statistics
 from halfstar.plans.profiling import orphan_ratings
@@ -50,3 +51,15 @@ def test_only_cell_effects_are_joined_by_shuffling(given):
     stats = fit_statistics(rows)
     assert sorted_joins(stats.attach(rows)) == 1
     assert sorted_joins(stats.score(rows, 5, 5)) == 1
+
+
+def test_coverage_repair_saves_keys_alone(given):
+    saved = []
+
+    def save(df, name):
+        saved.append(df.columns)
+        return df
+
+    drawn = given[0].selectExpr("*", "rating_id < 2 AS candidate")
+    assert split.repair_coverage(drawn, save=save).where("split = 'val'").count() == 2
+    assert saved == [["user_id"], ["item_id"]]
