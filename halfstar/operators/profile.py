@@ -1,19 +1,20 @@
 """Column profiles and per-key summaries.
 
-Exact distinct counts of many columns are computed from one long
-``(column, value)`` table: a partial aggregate per distinct pair, then one
-row per column.  Each column costs a single shuffle of its distinct values,
-instead of one ``count(DISTINCT ...)`` expansion per column.
+Exact distinct counts come from one aggregate a column, of its own type: a task
+holds the distinct values of one column of its rows at a time, never those of all
+columns, and each column costs a single shuffle of its distinct values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from halfstar.functions.columns import epoch_seconds
-from halfstar.session import literal_rows
 
 
 def sql_type(dt: T.DataType) -> str:
@@ -22,59 +23,33 @@ def sql_type(dt: T.DataType) -> str:
             T.BooleanType(): "boolean", T.DateType(): "date"}.get(dt, dt.simpleString())
 
 
-def _long_table(df: DataFrame, value_of) -> DataFrame:
-    items = [F.struct(F.lit(f.name).alias("column"), value_of(f).alias("v"))
-             for f in df.schema.fields]
-    return df.select(F.explode(F.array(*items)).alias("x")).select("x.column", "x.v")
+def _profile(df: DataFrame, *measures: Callable[[T.StructField], Column]) -> DataFrame:
+    """One row per column: ``column``, ``type``, ``n_rows``, ``n_null``, ``n_distinct``
+    (non-null values) and ``measures`` over its distinct ``value``s."""
+    def of(f: T.StructField, pos: int) -> DataFrame:
+        values = df.groupBy(F.col(f"`{f.name}`").alias("value")).agg(F.count("*").alias("n"))
+        return values.agg(F.lit(pos).alias("pos"), F.lit(f.name).alias("column"), F.lit(sql_type(f.dataType)).alias("type"),
+                          F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+                          F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
+                          F.count("value").alias("n_distinct"), *[m(f) for m in measures])
+
+    return reduce(DataFrame.unionByName, [of(f, pos) for pos, f in enumerate(df.schema.fields)]).orderBy("pos").drop("pos")
 
 
 def numeric_profile(df: DataFrame) -> DataFrame:
     """Per column: type, rows, nulls, distinct non-null values, min and max as
     doubles (timestamps as seconds since 1970-01-01 UTC, fraction kept)."""
     def as_double(f: T.StructField) -> Column:
-        if isinstance(f.dataType, T.TimestampType):
-            return epoch_seconds(f.name)
-        return F.col(f.name).cast("double")
-
-    def exact(f: T.StructField) -> Column:  # doubles merge neighbouring ids above 2**53
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            return (F.col(f.name) + F.lit(0.0)).cast("string")
-        return (F.unix_micros(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)).cast("string")
-
-    pairs = _long_table(df, lambda f: F.struct(exact(f).alias("key"), as_double(f).alias("value"))) \
-        .groupBy("column", "v.key").agg(F.count(F.lit(1)).alias("c"), F.min("v.value").alias("v"))
-    prof = pairs.groupBy("column").agg(
-        F.sum("c").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("c"))), F.lit(0)).alias("n_null"),
-        F.count("key").alias("n_distinct"),
-        F.min("v").alias("min_value"), F.max("v").alias("max_value"))
-    types = literal_rows(
-        df.sparkSession, [(f.name, sql_type(f.dataType), i) for i, f in enumerate(df.schema.fields)],
-        "column string, type string, pos int")
-    return (prof.join(F.broadcast(types), "column").orderBy("pos")
-            .select("column", "type", F.col("n_rows").cast("long"), F.col("n_null").cast("long"),
-                    F.col("n_distinct").cast("long"), "min_value", "max_value"))
+        return epoch_seconds("value") if isinstance(f.dataType, T.TimestampType) else F.col("value").cast("double")
+
+    return _profile(df, lambda f: F.min(as_double(f)).alias("min_value"), lambda f: F.max(as_double(f)).alias("max_value"))
 
 
 def text_profile(df: DataFrame) -> DataFrame:
     """Per column: type, rows, nulls and distinct values with null counted as
-    one more value when present.  Values are compared by their exact text
-    (timestamps to the microsecond), so case, blanks and Unicode form count."""
-    def as_text(f: T.StructField) -> Column:
-        if isinstance(f.dataType, T.TimestampType):
-            return F.unix_micros(f.name).cast("string")
-        return F.col(f.name).cast("string")
-    pairs = _long_table(df, as_text).groupBy("column", "v").agg(F.count(F.lit(1)).alias("c"))
-    prof = pairs.groupBy("column").agg(
-        F.sum("c").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("c"))), F.lit(0)).alias("n_null"),
-        F.count(F.lit(1)).alias("n_distinct"))
-    types = literal_rows(
-        df.sparkSession, [(f.name, sql_type(f.dataType), i) for i, f in enumerate(df.schema.fields)],
-        "column string, type string, pos int")
-    return (prof.join(F.broadcast(types), "column").orderBy("pos")
-            .select("column", "type", F.col("n_rows").cast("long"), F.col("n_null").cast("long"),
-                    F.col("n_distinct").cast("long")))
+    one more value when present.  Texts are compared exactly, so case, blanks
+    and Unicode form count."""
+    return _profile(df).withColumn("n_distinct", F.col("n_distinct") + (F.col("n_null") > 0).cast("long"))
 
 
 def genres_state(genres: str | Column) -> Column:

@@ -63,3 +63,10 @@ def test_profiles_count_nulls_and_distincts(spark):
     txt = {r.column: r for r in text_profile(df).collect()}
     assert (txt["s"].n_null, txt["s"].n_distinct) == (1, 4)
     assert txt["x"].type == "bigint" and txt["t"].type == "timestamp"
+
+
+@pytest.mark.parametrize("profile,n_distinct", [(numeric_profile, 2), (text_profile, 3)])
+def test_profiles_take_one_column_at_a_time(spark, profile, n_distinct):
+    found = profile(spark.createDataFrame([(1, 1.0), (2, 2.0), (None, 2.0)], "x long, y double"))
+    assert [(r.column, r.n_rows, r.n_null, r.n_distinct) for r in found.collect()] == [("x", 3, 1, n_distinct), ("y", 3, 0, 2)]
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
