@@ -38,7 +38,7 @@ UNION ALL SELECT 'received_at', 'timestamp', count(*), count(*) - count(received
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of the enriched dev set, one row per column; the profile is written."""
     data = RatingData(spark, data_dir)
-    cat = data.titles().select("item_id", "title")
+    cat = session.lookup(data.titles().select("item_id", "title"))
     enriched = data.dev().join(cat, "item_id", "left").select(
         "rating_id", "user_id", "item_id", "rating", "rated_at", "title", "genres")
     return session.materialize(spark, "profile_dataset", [data._inputs],
