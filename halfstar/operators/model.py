@@ -114,10 +114,10 @@ class EffectStatistics:
         users = lookup(self.users.select("user_id", F.col("n").alias("_user_n"), F.col("s").alias("_user_s")))
         cells = self.cells.select(F.col("user_id").alias("_c_user"), F.col("genres").alias("_c_genres"),
                                   F.col("n").alias("_cell_n"), F.col("s").alias("_cell_s"))
-        out = (rows.join(items, "item_id", "left")
-               .join(users, "user_id", "left")
-               .join(cells, (F.col("user_id") == F.col("_c_user"))
-                     & F.col("genres").eqNullSafe(F.col("_c_genres")), "left"))
+        out = (rows.join(cells, (F.col("user_id") == F.col("_c_user"))
+                         & F.col("genres").eqNullSafe(F.col("_c_genres")), "left")
+               .join(items, "item_id", "left")
+               .join(users, "user_id", "left"))
         return (out.withColumn("b_item", F.coalesce("_b_item", F.lit(0.0)))
                 .withColumn("user_n", F.coalesce("_user_n", F.lit(0)))
                 .withColumn("user_s", F.coalesce("_user_s", F.lit(0.0)))
@@ -192,10 +192,10 @@ class AdditiveModel:
         users = lookup(self.users.select("user_id", F.col("effect").alias("_b_user")))
         cells = self.cells.select(F.col("user_id").alias("_c_user"), F.col("genres").alias("_c_genres"),
                                   F.col("effect").alias("_b_ug"))
-        out = (rows.join(items, "item_id", "left")
-               .join(users, "user_id", "left")
-               .join(cells, (F.col("user_id") == F.col("_c_user"))
-                     & F.col("genres").eqNullSafe(F.col("_c_genres")), "left"))
+        out = (rows.join(cells, (F.col("user_id") == F.col("_c_user"))
+                         & F.col("genres").eqNullSafe(F.col("_c_genres")), "left")
+               .join(items, "item_id", "left")
+               .join(users, "user_id", "left"))
         b_item = F.coalesce("_b_item", F.lit(0.0))
         b_user = F.coalesce("_b_user", F.lit(0.0))
         b_ug = F.coalesce("_b_ug", F.lit(0.0))

@@ -51,6 +51,9 @@ def test_only_cell_effects_are_joined_by_shuffling(given):
     stats = fit_statistics(rows)
     assert sorted_joins(stats.attach(rows)) == 1
     assert sorted_joins(stats.score(rows, 5, 5)) == 1
+    for scored in (stats.attach(rows), stats.model(5, 5).transform(rows)):  # cells first: the shuffled rows are still narrow
+        text = scored._jdf.queryExecution().executedPlan().toString()
+        assert text.index("BroadcastHashJoin") < text.index("SortMergeJoin")
 
 
 def test_coverage_repair_saves_keys_alone(given):
