@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import rmse
-from halfstar.session import literal_rows, lookup, stored
+from halfstar.session import literal_rows, lookup, new_table, stored
 
 EFFECT_COLUMNS = ["b_item", "b_user", "b_ug"]
 
@@ -57,13 +57,12 @@ class EffectStatistics:
         base = f"{folder}/stats-{attempt_id()}"
         literal_rows(spark, [(self.mu, self.n)], "mu double, n long").coalesce(1) \
             .write.mode("errorifexists").parquet(base + "/head")
-        self.items.write.mode("errorifexists").parquet(base + "/items")
-        self.cells.write.mode("errorifexists").parquet(base + "/cells")
+        new_table(self.items).parquet(base + "/items")
+        new_table(self.cells).parquet(base + "/cells")
         # Summed from the written cells, and read back by load: a join with a table
         # on disk lets Spark split a hot user's rows, one with an aggregate doesn't.
         cells = spark.read.schema("user_id long, genres string, n long, s double").parquet(base + "/cells")
-        cells.groupBy("user_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s")) \
-            .write.mode("errorifexists").parquet(base + "/users")
+        new_table(cells.groupBy("user_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))).parquet(base + "/users")
         mark_complete(spark, folder, "effect statistics", base)
 
     @classmethod
@@ -239,9 +238,9 @@ class AdditiveModel:
             spark, [(self.mu, self.n, self.lam_user, self.lam_ug, fitted_on)],
             "mu double, n long, lam_user double, lam_ug double, fitted_on string",
         ).coalesce(1).write.mode("errorifexists").parquet(base + "/params")
-        self.items.write.mode("errorifexists").parquet(base + "/item")
-        self.users.write.mode("errorifexists").parquet(base + "/user")
-        self.cells.write.mode("errorifexists").parquet(base + "/user_genre")
+        new_table(self.items).parquet(base + "/item")
+        new_table(self.users).parquet(base + "/user")
+        new_table(self.cells).parquet(base + "/user_genre")
         mark_complete(spark, folder, "additive model", base)
 
     @classmethod

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
-from halfstar.session import attempt_id, literal_rows
+from halfstar.session import attempt_id, literal_rows, new_table
 from halfstar.sources.tables import SCHEMAS, table_path
 
 # Files of one micro-batch, so that a first run over a long history is cut up.
@@ -46,7 +46,7 @@ def written_once(batch: DataFrame, folder: str) -> DataFrame:
     """A micro-batch written to a new folder and read back, for steps that use it
     more than once: the stream's own work is then not repeated."""
     path = f"{folder}/batch-{attempt_id()}"
-    batch.write.mode("errorifexists").parquet(path)
+    new_table(batch).parquet(path)
     return batch.sparkSession.read.schema(batch.schema).parquet(path)
 
 
@@ -106,6 +106,6 @@ class Snapshots:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         path = f"{self.folder}/v={int(batch_id)}/attempt={attempt_id()}"
-        df.write.mode("errorifexists").parquet(path)
+        new_table(df).parquet(path)
         literal_rows(self.spark, [(int(batch_id), path)], "version long, path string").coalesce(1) \
             .write.mode("append").parquet(self.folder + "/log")

@@ -40,3 +40,8 @@ def test_filters_reach_the_ratings_scan(spark, data):
     from halfstar.operators.cleaning import usable_ratings
     text = plan(usable_ratings(data.ratings()))
     assert "PushedFilters: [In(rating" in text or "PushedFilters: [IsNotNull(rating)" in text
+
+
+def test_work_tables_are_compressed_densely(spark):
+    from halfstar.session import stored
+    assert all(f.endswith(".zstd.parquet") for f in stored(spark.range(3), "numbers").inputFiles())
