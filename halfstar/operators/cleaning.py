@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import is_half_star, release_year, cell_key
-from halfstar.session import lookup
+from halfstar.session import LOOKUP_ROWS, lookup, stored
 
 RATING_COLUMNS = ["rating_id", "user_id", "item_id", "rating", "rated_at", "received_at"]
 
@@ -19,11 +19,18 @@ RATING_COLUMNS = ["rating_id", "user_id", "item_id", "rating", "rated_at", "rece
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings on the half-star scale, one row per ``rating_id``.
 
-    The filter runs before the de-duplication, so unusable rows never reach
-    the shuffle; copies of an event are equal, so any copy may be kept.  The
-    aggregate is partial on the map side, which collapses copies early.
+    Copies of an event are equal, so any copy may be kept.  Few events have
+    copies: the ids alone are shuffled to find those, and whole rows only where
+    an id repeats (or is null), unless very many do.
     """
-    return ratings.where(is_half_star("rating")).dropDuplicates(["rating_id"])
+    usable = ratings.where(is_half_star("rating"))
+    repeated = stored(usable.groupBy("rating_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+                      .select("rating_id", F.lit(True).alias("_repeated")), "repeated_ratings")
+    if repeated.count() > LOOKUP_ROWS:
+        return usable.dropDuplicates(["rating_id"])
+    marked = usable.join(F.broadcast(repeated), "rating_id", "left")
+    several = F.col("rating_id").isNull() | F.col("_repeated").isNotNull()
+    return marked.where(~several).unionByName(marked.where(several).dropDuplicates(["rating_id"])).select(*ratings.columns)
 
 
 def unusable_reason() -> F.Column:

@@ -69,9 +69,10 @@ def stream_dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         "rating_id", "user_id", "item_id", "rating", "rated_at", "received_at")
 
 
-def _usable_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _usable_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``columns`` of each usable event, once per ``rating_id``; others are not shuffled."""
     return table_stream(spark, data_dir, "ratings").where(is_half_star("rating")) \
-        .dropDuplicates(["rating_id"])
+        .select("rating_id", *columns).dropDuplicates(["rating_id"])
 
 
 # -- running film statistics -----------------------------------------------------------
@@ -85,7 +86,7 @@ def stream_item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     emits the films it changed and a new complete snapshot is published."""
     out = _folder(spark, "stream_item_rating_stats", data_dir)
     snaps = Snapshots(spark, out + "/snapshots", ITEM_STATS_SCHEMA)
-    agg = _usable_events(spark, data_dir).groupBy("item_id").agg(
+    agg = _usable_events(spark, data_dir, "item_id", "rating", "rated_at").groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"),
         F.max("rated_at").alias("last_rated_at"))
 
@@ -129,7 +130,7 @@ def stream_daily_rating_volume(spark: SparkSession, data_dir: str,
     closed_days = Snapshots(spark, out + "/closed", "day date, n long, rating_sum double")
     set_aside = Snapshots(spark, out + "/too_late", TOO_LATE_SCHEMA)
     day_us = 86_400_000_000  # elapsed time: a clock change in the session's zone moves nothing
-    events = _usable_events(spark, data_dir)
+    events = _usable_events(spark, data_dir, "user_id", "item_id", "rating", "rated_at", "received_at")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         too_late = F.unix_micros("received_at") - F.unix_micros("rated_at") > late_days * day_us
@@ -208,7 +209,7 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         deltas.write(batch.groupBy("user_id", "item_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")), batch_id)
 
-    run_until_caught_up(_usable_events(spark, data_dir).writeStream.foreachBatch(collect),
+    run_until_caught_up(_usable_events(spark, data_dir, "user_id", "item_id", "rating").writeStream.foreachBatch(collect),
                         out + "/checkpoint")
     titles = tables.titles(spark, data_dir).select("item_id", "genres")
     counts = written_once(

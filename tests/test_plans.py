@@ -42,6 +42,19 @@ def test_filters_reach_the_ratings_scan(spark, data):
     assert "PushedFilters: [In(rating" in text or "PushedFilters: [IsNotNull(rating)" in text
 
 
+def test_only_repeated_ratings_are_shuffled_whole(spark):
+    from halfstar.operators.cleaning import usable_ratings
+    rows = [(1, 7, 4.0), (2, 7, 3.0), (2, 7, 3.0), (None, 8, 1.0), (None, 8, 1.0), (3, 9, None)]
+    found = usable_ratings(spark.createDataFrame(rows, "rating_id long, user_id long, rating double"))
+    assert sorted(found.collect(), key=str) == sorted([(1, 7, 4.0), (2, 7, 3.0), (None, 8, 1.0)], key=str)
+    assert "Union" in plan(found) and "BroadcastHashJoin" in plan(found)
+
+
 def test_work_tables_are_compressed_densely(spark):
     from halfstar.session import stored
     assert all(f.endswith(".zstd.parquet") for f in stored(spark.range(3), "numbers").inputFiles())
+
+
+def test_the_model_stream_reads_only_what_it_sums(spark, data):
+    from halfstar.streaming.jobs import _usable_events
+    assert _usable_events(spark, data.base_dir, "user_id", "item_id", "rating").columns == ["rating_id", "user_id", "item_id", "rating"]
