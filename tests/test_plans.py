@@ -55,6 +55,22 @@ def test_work_tables_are_compressed_densely(spark):
     assert all(f.endswith(".zstd.parquet") for f in stored(spark.range(3), "numbers").inputFiles())
 
 
+def test_yearly_fits_group_by_numbers_instead_of_genre_strings(spark, monkeypatch):
+    from conftest import data_dir
+    from halfstar import session
+    from halfstar.plans import backtest
+    kinds, real = [], backtest.fit_statistics
+
+    def recorded(train):
+        kinds.append(dict(train.dtypes)["genres"])
+        return real(train)
+
+    monkeypatch.setattr(backtest, "fit_statistics", recorded)
+    monkeypatch.setattr(session, "materialize", lambda spark, name, key, build: build())
+    backtest.backtest_by_year(spark, data_dir("sf0.001"))
+    assert kinds and set(kinds) == {"int"}
+
+
 def test_the_model_stream_reads_only_what_it_sums(spark, data):
     from halfstar.streaming.jobs import _usable_events
     assert _usable_events(spark, data.base_dir, "user_id", "item_id", "rating").columns == ["rating_id", "user_id", "item_id", "rating"]
