@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar import session
 from halfstar.functions.columns import is_half_star, release_year, cell_key
+from halfstar.operators.numbering import numbered
 from halfstar.session import LOOKUP_ROWS, lookup, stored
 
 RATING_COLUMNS = ["rating_id", "user_id", "item_id", "rating", "rated_at", "received_at"]
@@ -33,6 +35,21 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
     return marked.where(~several).unionByName(marked.where(several).dropDuplicates(["rating_id"])).select(*ratings.columns)
 
 
+def with_genres(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``rows`` with the ``genres`` of their film in ``catalogue``, a written table; null
+    for a film that it lacks.
+
+    Genre strings are long and few.  In a catalogue too large to be sent whole with
+    its texts, a number stands for each, so that rows need no shuffle by film.
+    """
+    films = catalogue.select("item_id", "genres")
+    if films.count() <= session.TEXT_LOOKUP_ROWS:
+        return rows.join(F.broadcast(films), "item_id", "left")
+    names = stored(numbered(films.select("genres").where("genres IS NOT NULL").distinct(), "_number", ["genres"]), "genre_names")
+    films = stored(films.join(lookup(names), "genres", "left").select("item_id", "_number"), "film_genres")
+    return rows.join(lookup(films), "item_id", "left").join(lookup(names), "_number", "left").drop("_number")
+
+
 def unusable_reason() -> F.Column:
     return (F.when(F.col("rating").isNull(), F.lit("null_rating"))
             .when(~is_half_star("rating"), F.lit("off_scale")))

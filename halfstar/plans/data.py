@@ -53,7 +53,7 @@ class RatingData:
         def build():
             u = cleaning.usable_ratings(self.ratings())
             cat = self.titles().select("item_id", "genres")
-            return u.join(session.lookup(cat), "item_id", "left").select(
+            return cleaning.with_genres(u, cat).select(
                 "rating_id", "user_id", "item_id", "rating", "rated_at", "received_at", "genres")
         return session.materialize(self.spark, "usable", self._inputs, build)
 

@@ -155,12 +155,13 @@ def merge_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` (file_name, line_no, user_id, item_id, rated_at, rating)
     into ``history`` (user_id, item_id, rated_at, rating_id, rating).
 
-    Both sides are first collapsed to one row per event by a partial
-    aggregate (the history's greatest rating_id, the batch's greatest
-    ``(file_name, line_no)``), then one full outer join on the event key.
+    Both sides are first collapsed to one row per event (the history's greatest
+    rating_id, the batch's greatest ``(file_name, line_no)``), then one full outer
+    join on the event key.  Few events repeat in the history, so it is shuffled as
+    it is: collapsing it before would sort whole input files and save no row.
     """
     key = ["user_id", "item_id", "rated_at"]
-    h = history.groupBy(*key).agg(F.max(F.struct("rating_id", "rating")).alias("h"))
+    h = history.repartition(*key).groupBy(*key).agg(F.max(F.struct("rating_id", "rating")).alias("h"))
     b = batch.groupBy(*key).agg(F.max(F.struct("file_name", "line_no", "rating")).alias("b"))
     j = h.join(b, key, "full")
     in_batch = F.col("b").isNotNull()

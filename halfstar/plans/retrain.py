@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar import session
 from halfstar.functions.columns import rmse
+from halfstar.operators.cleaning import with_genres
 from halfstar.operators.model import AdditiveModel, fit_statistics
 from halfstar.plans.archive_folder import build_rating_tables
 from halfstar.plans.archives import merge_catalogue_updates
@@ -20,9 +21,15 @@ EVENT = ["user_id", "item_id", "rated_at"]
 def merged_events(history: DataFrame, archived: DataFrame, held_out: DataFrame) -> DataFrame:
     """One training history (``EVENT`` and ``rating``) from two sources: every event of
     ``history``, and those of ``archived`` that it lacks, without the ``held_out``
-    events.  An event that was delivered again, from any source, stays held out."""
-    new = archived.select(*EVENT, "rating").join(history.select(EVENT), EVENT, "left_anti")
-    return history.select(*EVENT, "rating").unionByName(new).join(held_out.select(EVENT), EVENT, "left_anti")
+    events.  An event that was delivered again, from any source, stays held out.
+
+    ``archived`` holds an event once.  All joins go by the whole event, so the history
+    is shuffled once for them.
+    """
+    barred = held_out.select(EVENT)
+    old = history.select(*EVENT, "rating").join(barred, EVENT, "left_anti")
+    new = archived.select(*EVENT, F.col("rating").alias("_archived")).join(barred, EVENT, "left_anti")
+    return old.join(new, EVENT, "full").select(*EVENT, F.coalesce("rating", "_archived").alias("rating"))
 
 
 def retrain_with_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +48,7 @@ def retrain_with_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
         built = build_rating_tables(tables.rating_archives(spark, data_dir), data.titles())
         events = merged_events(upsert_rating_batch(spark, data_dir), spark.read.parquet(f"{built}/ratings.parquet"), val)
-        return events.join(catalogue, "item_id", "left")
+        return with_genres(events, catalogue)
 
     train = session.materialize(spark, "merged_training_ratings", key, build)
     folder = f"{session.work_root(spark)}/retrained_model/{session.table_key('retrained', *key)}"
