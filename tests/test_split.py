@@ -85,3 +85,9 @@ def test_integral_quantiles_match_numpy(spark):
     df = spark.createDataFrame([(v,) for v in values], "item_id long")
     q = split.exact_quantiles(df, "item_id")
     assert q == pytest.approx(list(np.quantile(np.array(values, dtype=float), [0, 0.25, 0.5, 0.75])))
+
+
+def test_a_row_is_hashed_once_to_draw_it(spark):
+    df = spark.range(100).select(F.col("id").alias("rating_id"), (F.col("id") % 4).alias("stratum"))
+    drawn, _ = split.draw_stratified(df, stratum="stratum", key="rating_id", percent=7, seed=1)
+    assert drawn._jdf.queryExecution().optimizedPlan().toString().count("md5(") == 1
